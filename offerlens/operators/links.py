@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from offerlens.functions.shipping import ship_package
 from offerlens.operators.elements import attr, has_attr
@@ -15,7 +16,7 @@ from offerlens.operators.elements import attr, has_attr
 ABSOLUTE = r"(?i)^https?://"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
     """Standard relative-reference resolution (Arrow-batched)."""
     return pd.Series([None if r is None else (r if b is None else urljoin(b, r)) for b, r in zip(base, ref)])
