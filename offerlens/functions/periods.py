@@ -39,3 +39,10 @@ def period_first_or_for(text: Column) -> Column:
 
 
 PERIOD_FORMATS = {"any": period_any, "for": period_for, "first_or_for": period_first_or_for}
+
+FOR_LOWER = r"for\s+(\d+)\s+months?"
+
+
+def period_for_lower(text: Column) -> Column:
+    """'for N month(s)' in lower case only, as price blocks write it."""
+    return _months(first_match(text, FOR_LOWER), text)

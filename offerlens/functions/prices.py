@@ -93,3 +93,18 @@ PRICE_FORMATS = {
 
 def parse_price(text: Column, fmt: str) -> Column:
     return PRICE_FORMATS[fmt](text)
+
+
+def then_dollar(text: Column) -> Column:
+    """Decimal in 'then $N'."""
+    return to_double(first_match(text, THEN_DOLLAR))
+
+
+def then_dollar_mth(text: Column) -> Column:
+    """Decimal in 'then $N/mth'."""
+    return to_double(first_match(text, THEN_DOLLAR_MTH))
+
+
+def then_mth(text: Column) -> Column:
+    """Amount in 'then N/mth', '$' and spaces optional."""
+    return to_double(first_match(text, THEN_MTH))

@@ -172,37 +172,54 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("capture_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
-        for cid, html in zip(ids, htmls):
-            if not html:
-                continue
-            try:
-                _page_rows(cid, html, cols)
-            except Exception:
-                # A page the parser cannot read yields no elements; the rest go on.
-                continue
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-
-
-def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str = "html") -> DataFrame:
+def _parser(carry: tuple[str, ...]):
+    """The Arrow batch function; ``carry`` columns are copied from each page to its elements."""
+    schema = pa.schema(list(_ARROW_SCHEMA) + [(c, pa.string()) for c in carry])
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("capture_id").to_pylist()
+            htmls = batch.column("html").to_pylist()
+            extra = [batch.column(c).to_pylist() for c in carry]
+            cols: dict[str, list] = {f.name: [] for f in schema}
+            for i, (cid, html) in enumerate(zip(ids, htmls)):
+                if not html:
+                    continue
+                before = len(cols["node_id"])
+                try:
+                    _page_rows(cid, html, cols)
+                except Exception:
+                    # A page the parser cannot read yields no elements; the rest go on.
+                    for name in _ARROW_SCHEMA.names:
+                        del cols[name][before:]
+                    continue
+                added = len(cols["node_id"]) - before
+                for c, values in zip(carry, extra):
+                    cols[c].extend([values[i]] * added)
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    return parse_batches
+
+
+def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str = "html",
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of every page with non-empty HTML.
 
-    Only the id and HTML columns cross into Python. When the scan yields fewer
-    partitions than the cluster has cores (one small file), pages are spread by
-    id first so the parse runs in parallel.
+    Only the id, the HTML and the ``carry`` columns (copied to every element
+    of the page as strings, e.g. the page's layout) cross into Python. When
+    the scan yields fewer partitions than the cluster has cores (one small
+    file), pages are spread by id first so the parse runs in parallel.
     """
-    src = pages.select(F.col(id_col).cast("bigint").alias("capture_id"), F.col(html_col).alias("html")).filter(
-        F.col("html").isNotNull() & (F.length("html") > 0)
-    )
+    src = pages.select(
+        F.col(id_col).cast("bigint").alias("capture_id"), F.col(html_col).alias("html"),
+        *[F.col(c).cast("string").alias(c) for c in carry],
+    ).filter(F.col("html").isNotNull() & (F.length("html") > 0))
     ship_package()
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if src.rdd.getNumPartitions() < cores:
         src = src.repartition(cores, "capture_id")
-    out = src.mapInArrow(_parse_batches, ELEMENT_SCHEMA)
+    schema = StructType(ELEMENT_SCHEMA.fields + [StructField(c, StringType()) for c in carry])
+    out = src.mapInArrow(_parser(tuple(carry)), schema)
     if id_col != "capture_id":
         out = out.withColumnRenamed("capture_id", id_col)
     return out

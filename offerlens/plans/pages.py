@@ -44,19 +44,52 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
     return links.extract_links(elements.html_elements(ok), ok)
 
 
-def _layout_pages(spark: SparkSession, root: str, layout: str) -> DataFrame:
-    """Successful captures of pages registered with ``layout``, with the page's registry row."""
-    reg = read_table(spark, root, "page_registry").filter(
-        (F.col("layout") == layout) & ~F.col("info_only")
-    ).select("page_key", "default_network", "layout")
-    return _ok_pages(spark, root).join(reg, "page_key").select(
-        "capture_id", "run_id", "page_key", "provider_id", "url", "html", "default_network", "layout"
+def _layout_pages(spark: SparkSession, root: str, layout: str | None = None) -> DataFrame:
+    """Successful captures of offer pages of enabled providers (optionally one
+    layout), with the page's registry row and the provider's display name."""
+    reg = read_table(spark, root, "page_registry").filter(~F.col("info_only"))
+    if layout is not None:
+        reg = reg.filter(F.col("layout") == layout)
+    providers = read_table(spark, root, "provider_registry").filter(F.col("enabled")).select(
+        "provider_id", "provider_name"
     )
+    return (
+        _ok_pages(spark, root)
+        .join(reg.select("page_key", "default_network", "layout"), "page_key")
+        .join(providers, "provider_id")
+        .select("capture_id", "run_id", "page_key", "provider_id", "url", "html", "default_network", "layout",
+                "provider_name")
+    )
+
+
+def _layout_job(layout: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        pages = _layout_pages(spark, root, layout)
+        return layouts.LAYOUTS[layout](elements.html_elements(pages), pages)
+    job.__name__ = f"offers_from_{layout}"
+    job.__doc__ = f"Offers extracted from captured pages registered with the {layout} layout."
+    return job
 
 
 def offers_from_json_ld(spark: SparkSession, root: str) -> DataFrame:
+    """Variants of every product group in the JSON-LD of json_ld pages."""
     pages = _layout_pages(spark, root, "json_ld")
-    return layouts.offers_from_json_ld(elements.html_elements(pages), pages).select(
-        "capture_id", "pos", "plan_name", "network_type", "download_speed", "upload_speed",
-        "typical_evening_dl", "typical_evening_ul", "price", "contract",
+    out = layouts.offers_from_json_ld(elements.html_elements(pages), pages)
+    return out.select(
+        "capture_id", "pos", "plan_name", "network_type",
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ("download_speed", "upload_speed", "typical_evening_dl", "typical_evening_ul")],
+        "price", "contract",
     )
+
+
+offers_from_labelled_cards = _layout_job("labelled_cards")
+offers_from_strike_cards = _layout_job("strike_cards")
+offers_from_testid_cards = _layout_job("testid_cards")
+offers_from_parallel_lists = _layout_job("parallel_lists")
+offers_from_styled_cards = _layout_job("styled_cards")
+offers_from_text_cards = _layout_job("text_cards")
+offers_from_nested_cards = _layout_job("nested_cards")
+offers_from_marker_blocks = _layout_job("marker_blocks")
+offers_from_single_block = _layout_job("single_block")
+offers_from_free_period_cards = _layout_job("free_period_cards")
