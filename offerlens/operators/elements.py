@@ -322,3 +322,17 @@ def card_fields(elements: DataFrame, card: Column, fields: dict[str, tuple[Colum
         aggs.append(F.min_by(val, F.when(pred, F.col("node_id"))).alias(name))
     per_card = joined.groupBy("_cid", "card_id").agg(*aggs)
     return cards.join(per_card, ["_cid", "card_id"], "left").withColumnRenamed("_cid", id_col).drop("_cend")
+
+
+def class_contains(fragment: str) -> Column:
+    """The class attribute holds ``fragment`` anywhere, case as written (``[class*=...]``)."""
+    return F.coalesce(attr("class").contains(fragment), F.lit(False))
+
+
+def attr_contains(name: str, fragment: str) -> Column:
+    return F.coalesce(attr(name).contains(fragment), F.lit(False))
+
+
+def class_list() -> Column:
+    """The element's classes as an array (empty without a class attribute)."""
+    return F.filter(F.split(F.coalesce(attr("class"), F.lit("")), r"\s+"), lambda c: c != "")

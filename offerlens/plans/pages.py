@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import catalog, elements, layouts, links, profiling
+from offerlens.session import fresh_dir
 from offerlens.sources.tables import read_table
 
 
@@ -93,3 +94,216 @@ offers_from_nested_cards = _layout_job("nested_cards")
 offers_from_marker_blocks = _layout_job("marker_blocks")
 offers_from_single_block = _layout_job("single_block")
 offers_from_free_period_cards = _layout_job("free_period_cards")
+
+
+def stored_elements(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
+    """Parse the pages once and store their elements partitioned by layout.
+
+    The parse is the only Python step; storing its output in the shared work
+    folder lets every layout read it (pruned to its partition) without
+    parsing again, and cuts the lineage back to the raw HTML, so a lost
+    executor recomputes nothing upstream.
+    """
+    path = work or fresh_dir(spark, "elements")
+    elements.html_elements(pages, carry=("layout",)).write.partitionBy("layout").parquet(path)
+    return spark.read.parquet(path)
+
+
+def extract_page_offers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Offers of every captured offer page of an enabled provider, routed by layout.
+
+    Information-only pages and failed captures give nothing; the offers carry
+    the capture's run, page, provider and URL.
+    """
+    pages = _layout_pages(spark, root)
+    stored = stored_elements(spark, pages, work)
+    offers = layouts.extract_offers(stored, pages.drop("html"))
+    meta = pages.select("capture_id", "run_id", "page_key", "provider_id", F.col("url").alias("source_url"))
+    return offers.join(meta, "capture_id").select(
+        "capture_id", "pos", "run_id", "provider_id", "page_key", "layout", *layouts.OFFER_COLUMNS[2:], "source_url"
+    )
+
+
+def derive_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes derived for cards that do not show them.
+
+    For test-id cards: network from the speed disclaimer, marketing tier,
+    composed name and upload from the download speed. For parallel-list
+    headings: network from the plan name (else the page's default).
+    """
+    from offerlens.functions import attributes, speeds
+    from offerlens.functions.text import strip_ws
+
+    test_pages = _layout_pages(spark, root, "testid_cards")
+    cards = layouts.cards_with_fields(
+        elements.html_elements(test_pages), F.coalesce(layouts.testid_card(), F.lit(False)), layouts.testid_fields()
+    ).join(test_pages.select("capture_id", "provider_name"), "capture_id")
+    down = F.coalesce(speeds.first_int(strip_ws(F.col("speed"))), F.lit(0))
+    from_cards = cards.select(
+        "capture_id", F.col("card_id").alias("node_id"), F.lit("testid_cards").alias("layout"),
+        strip_ws(F.col("disclaimer")).alias("source_text"),
+        attributes.network_from_disclaimer(F.coalesce(strip_ws(F.col("disclaimer")), F.lit(""))).alias("network_type"),
+        down.alias("download_speed"),
+        attributes.marketing_tier(down).alias("marketing_tier"),
+        attributes.composed_name(F.coalesce(F.col("provider_name"), F.lit("")), down).alias("plan_name"),
+        attributes.upload_from_download(down).alias("upload_speed"),
+    )
+    list_pages = _layout_pages(spark, root, "parallel_lists")
+    heads = elements.html_elements(list_pages).filter(layouts.list_kinds()["header"]).join(
+        list_pages.select("capture_id", "default_network"), "capture_id"
+    )
+    name = elements.attr("data-plan-name")
+    from_names = heads.select(
+        "capture_id", "node_id", F.lit("parallel_lists").alias("layout"), name.alias("source_text"),
+        attributes.network_from_name(name, F.col("default_network")).alias("network_type"),
+        F.lit(None).cast("bigint").alias("download_speed"), F.lit(None).cast("string").alias("marketing_tier"),
+        name.alias("plan_name"), F.lit(None).cast("bigint").alias("upload_speed"),
+    )
+    return from_cards.unionByName(from_names)
+
+
+def parse_data_caps(spark: SparkSession, root: str) -> DataFrame:
+    """Data allowances mentioned in plan text of captured offer pages.
+
+    Plan text is the text of headings, paragraphs, spans, list items and
+    plan-name attributes; rows are those that mention a cap ('N GB DATA',
+    'N TB DATA') or 'unlimited'.
+    """
+    from offerlens.functions.caps import data_cap, data_cap_gb
+
+    pages = _layout_pages(spark, root)
+    els = elements.html_elements(pages)
+    text = F.coalesce(elements.attr("data-plan-name"), F.col("block_text"))
+    plan_text = els.filter(
+        F.col("tag").isin("h1", "h2", "h3", "h4", "h5", "h6", "p", "span", "li", "small")
+        | elements.has_attr("data-plan-name")
+    ).select("capture_id", "node_id", "tag", text.alias("text"))
+    caps = plan_text.withColumn("data_cap", data_cap(F.col("text"))).filter(F.col("data_cap").isNotNull())
+    return caps.withColumn("data_cap_gb", data_cap_gb(F.col("data_cap")))
+
+
+def _ok_elements(spark: SparkSession, root: str) -> DataFrame:
+    return elements.html_elements(_ok_pages(spark, root).select("capture_id", "html"))
+
+
+def _plan_heading() -> "F.Column":
+    return (
+        F.col("tag").isin("h3", "h4")
+        | elements.has_class("plans-name")
+        | elements.has_attr("data-plan-name")
+    )
+
+
+def select_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Plan headings inside each page's ``main#plans``, all of them in document
+    order, with the page's first one marked."""
+    from offerlens.functions.text import strip_ws
+    from offerlens.operators.selection import select_with
+
+    found = select_with(_ok_elements(spark, root), _plan_heading(),
+                        within=(F.col("tag") == "main") & elements.id_is("plans"))
+    return found.select("capture_id", "node_id", "tag", strip_ws(F.col("block_text")).alias("text"), "is_first")
+
+
+def extract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """One record per page: title, first plan heading, first price text, first
+    link target and first linked script."""
+    from offerlens.operators.selection import extract_fields as fields
+
+    rules = {
+        "title": (F.col("tag") == "title", "text", "N/A"),
+        "heading": (_plan_heading(), "block_text", None),
+        "first_price": (elements.has_attr("data-price") | elements.class_contains("price"), "text", None),
+        "first_link": ((F.col("tag") == "a") & elements.has_attr("href"), "@href", None),
+        "script": ((F.col("tag") == "script") & elements.has_attr("src"), "@src", None),
+    }
+    return fields(_ok_elements(spark, root), rules)
+
+
+def extract_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty plan heading text of every page, in document order."""
+    from offerlens.operators.selection import extract_values as values
+
+    return values(_ok_elements(spark, root), _plan_heading(), "block_text")
+
+
+def extract_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each page's first HTML table as header-to-cell maps."""
+    from offerlens.operators.selection import extract_tables as tables
+
+    return tables(_ok_elements(spark, root))
+
+
+def _next_link() -> "F.Column":
+    rel = F.coalesce(F.lower(elements.attr("rel")) == "next", F.lit(False))
+    label = F.coalesce(F.lower(elements.attr("aria-label")).startswith("next"), F.lit(False))
+    return (F.col("tag") == "a") & (rel | label | elements.class_contains("next"))
+
+
+def follow_pagination(spark: SparkSession, root: str) -> DataFrame:
+    """Next-page chains from every captured offer page, capped by its registered
+    ``max_pages``; step 0 is the seed itself."""
+    from offerlens.operators.selection import follow_pagination as follow
+
+    ok = _ok_pages(spark, root)
+    reg = read_table(spark, root, "page_registry").filter(~F.col("info_only")).select(
+        "page_key", F.col("max_pages").alias("cap")
+    )
+    seeds = ok.join(reg, "page_key").select("capture_id", "cap")
+    cap = reg.agg(F.max("cap")).first()[0] or 1
+    return follow(ok.select("capture_id", "run_id", "url"), _ok_elements(spark, root), seeds, _next_link(), int(cap))
+
+
+def select_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, the plan cards of the first card selector that matches anything."""
+    from offerlens.functions.text import strip_ws
+
+    alternatives = [
+        layouts.has_all_classes("plan-card", "newPlanDesign"),
+        elements.has_class("plan-card"),
+        layouts.has_all_classes("rounded-xl", "card"),
+        layouts.has_all_classes("planLabels", "nbnLabels"),
+        layouts.testid_card(),
+    ]
+    found = layouts.select_cards(_ok_elements(spark, root), alternatives)
+    return found.select("capture_id", "node_id", "alternative", "tag", strip_ws(F.col("block_text")).alias("text"))
+
+
+def selector_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from offerlens.operators import census
+
+    return census.selector_coverage(_ok_elements(spark, root))
+
+
+def markup_census(spark: SparkSession, root: str) -> DataFrame:
+    from offerlens.operators import census
+
+    return census.markup_census(_ok_elements(spark, root))
+
+
+def embedded_data_census(spark: SparkSession, root: str) -> DataFrame:
+    from offerlens.operators import census
+
+    return census.embedded_data_census(_ok_elements(spark, root))
+
+
+def candidate_cards(spark: SparkSession, root: str) -> DataFrame:
+    from offerlens.operators import census
+
+    return census.candidate_cards(_ok_elements(spark, root))
+
+
+def heading_context(spark: SparkSession, root: str) -> DataFrame:
+    from offerlens.operators import census
+
+    return census.heading_context(_ok_elements(spark, root))
+
+
+def script_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """API URLs in the first ten scripts linked from each page, reading each
+    script's body from the captures (a script captured as a page of its own)."""
+    from offerlens.operators import census
+
+    ok = _ok_pages(spark, root)
+    assets = _pages(spark, root).filter(F.col("status") == 200).select("url", F.col("html").alias("body"))
+    return census.script_endpoints(_ok_elements(spark, root), ok.select("capture_id", "url"), assets)
