@@ -140,7 +140,7 @@ def embedded_data_census(elements: DataFrame) -> DataFrame:
     for k in SCRIPT_KEYWORDS:
         kw = F.when(low.contains(k.lower()), F.lit(k)) if kw is None else kw.when(low.contains(k.lower()), F.lit(k))
     hits = inline.withColumn("label", kw).filter(F.col("label").isNotNull())
-    at = F.locate(F.lower(F.col("label")), low) - 1
+    at = F.position(F.lower(F.col("label")), low) - 1
     start = F.greatest(at - 50, F.lit(0))
     keywords = hits.select(
         "capture_id", "node_id", F.lit("keyword").alias("kind"), "label",
