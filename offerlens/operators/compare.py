@@ -141,22 +141,37 @@ def tier_groups(tiered: DataFrame, seq: str = "obs_id") -> DataFrame:
 
 def comparison_summary(groups: DataFrame, tiers: DataFrame, focal: str) -> DataFrame:
     """One row: plans analysed (unknown tier included), providers compared,
-    populated tiers, focal wins, focal gaps and the win rate in percent."""
+    populated tiers, focal wins, focal gaps and the win rate in percent.
+
+    Providers are counted, not listed: the number of providers grows with the
+    data, and a list would gather them all in one task. ``facets`` lists them
+    as rows.
+    """
     j = groups.join(tiers.select("tier", "cheapest"), "tier", "left")
     known = F.col("tier") != UNKNOWN_TIER
     mine = F.col("provider") == focal
     agg = j.agg(
         F.sum("plans").alias("total_plans_analyzed"),
-        F.sort_array(F.collect_set(F.when(known, F.col("provider")))).alias("providers"),
+        F.count_distinct(F.when(known, F.col("provider"))).alias("total_providers"),
         F.count_distinct(F.when(known, F.col("tier"))).alias("total_speed_tiers"),
         F.count_if(mine & known & (F.col("cheapest") == focal)).alias("focal_cheapest_tiers"),
         F.count_if(mine & known & (F.col("cheapest") != focal)).alias("focal_gap_tiers"),
     )
     return agg.select(
         F.coalesce(F.col("total_plans_analyzed"), F.lit(0)).alias("total_plans_analyzed"),
-        F.size("providers").alias("total_providers"), "providers",
+        "total_providers",
         "total_speed_tiers", "focal_cheapest_tiers", "focal_gap_tiers",
         F.when(F.col("total_speed_tiers") > 0,
                F.bround(F.col("focal_cheapest_tiers") / F.col("total_speed_tiers") * 100, 1))
         .otherwise(F.lit(0.0)).alias("focal_win_rate"),
     )
+
+
+def facets(tiered: DataFrame) -> DataFrame:
+    """The filter values of a plan table as rows: distinct non-empty networks,
+    providers, and tiers present (with their band order)."""
+    networks = tiered.select(F.lit("network").alias("facet"), F.col("network_type").alias("value"), F.lit(None).cast("int").alias("order"))
+    providers = tiered.select(F.lit("provider").alias("facet"), F.col("provider").alias("value"), F.lit(None).cast("int").alias("order"))
+    tiers = tiered.select(F.lit("tier").alias("facet"), F.col("tier").alias("value"), tier_order(F.col("tier")).alias("order"))
+    both = networks.unionByName(providers).unionByName(tiers)
+    return both.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()

@@ -57,12 +57,14 @@ def relative_roi(roi: DataFrame) -> DataFrame:
 
 
 def roi_summary(roi: DataFrame, focal: str) -> DataFrame:
-    """Count, providers, best overall and best focal plan, mean and maximum score."""
+    """Count, number of providers, best overall and best focal plan, mean and
+    maximum score. Providers are counted rather than listed, so no task has to
+    hold every provider's name."""
     order = F.struct((-F.col("roi_effective")).alias("r"), F.col("obs_id"))
     plan = F.struct("provider", "plan_name", "speed", "effective_price", "roi_effective")
     return roi.agg(
         F.count(F.lit(1)).alias("total_plans"),
-        F.sort_array(F.collect_set("provider")).alias("providers"),
+        F.count_distinct("provider").alias("providers"),
         F.min_by(plan, order).alias("best_overall"),
         F.min_by(F.when(F.col("provider") == focal, plan), F.when(F.col("provider") == focal, order)).alias("best_focal"),
         F.bround(F.avg(F.col("roi_effective").cast("decimal(20,2)")), 2).cast("double").alias("avg_roi"),

@@ -104,3 +104,8 @@ def run_alerts(spark: SparkSession, root: str, run_id=None, previous_run=None,
 
 def alert_summary(spark: SparkSession, root: str, run_id=None, focal: str = DEFAULT_FOCAL) -> DataFrame:
     return alerts.alert_summary(run_alerts(spark, root, run_id, focal=focal))
+
+
+def facets(spark: SparkSession, root: str, run_id=None) -> DataFrame:
+    """Filter values of the latest run's plans: networks, providers and tiers."""
+    return compare.facets(run_plans(spark, root, _latest(spark, root, run_id)))
