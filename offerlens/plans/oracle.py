@@ -9,7 +9,10 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-NEEDS_INGEST = {"quarantine_report", "plan_price_timeline", "plan_lifecycle", "dedup_first_offers", "dedup_best_offers"}
+NEEDS_INGEST = {
+    "quarantine_report", "plan_price_timeline", "plan_lifecycle", "dedup_first_offers", "dedup_best_offers",
+    "stream_daily_tier_prices",
+}
 
 
 def statement(name: str) -> str:
