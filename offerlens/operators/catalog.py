@@ -57,3 +57,28 @@ def endpoint_catalog(probes: DataFrame, providers: DataFrame) -> DataFrame:
     return agg.join(reg, "provider_id", "left").select(
         "provider_id", "provider_key", "url", "probes", "answered_json", F.col("last_status").cast("int")
     )
+
+
+def catalog_stats(plans: DataFrame, skip_zero: bool = True) -> DataFrame:
+    """Counts with price and speed ranges per page, per provider and overall.
+
+    One ``rollup`` over (provider, page_key): partial aggregates are combined
+    map-side, so a provider with a third of all rows costs no single task
+    more than its share. ``level`` is 'page', 'provider' or 'all'. With
+    ``skip_zero`` the ranges ignore zero prices and speeds, as a dashboard
+    shows them; without it zeros count, as a console listing shows them.
+    """
+    def ranged(c: str):
+        v = F.col(c)
+        return F.when(v != 0, v) if skip_zero else v
+
+    agg = plans.rollup("provider", "page_key").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.min(ranged("price")).alias("min_price"),
+        F.max(ranged("price")).alias("max_price"),
+        F.min(ranged("speed_mbps")).alias("min_speed"),
+        F.max(ranged("speed_mbps")).alias("max_speed"),
+        F.grouping_id().alias("_g"),
+    )
+    level = F.when(F.col("_g") == 0, F.lit("page")).when(F.col("_g") == 1, F.lit("provider")).otherwise(F.lit("all"))
+    return agg.withColumn("level", level).drop("_g")

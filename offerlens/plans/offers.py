@@ -192,3 +192,14 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+def catalog_stats(spark: SparkSession, root: str, run_id=None) -> DataFrame:
+    """Plan counts and price and speed ranges of one run (default the latest
+    completed run) per page, per provider and overall; zeros left out."""
+    from offerlens.plans.current import latest_completed_run
+
+    if run_id is None:
+        run_id, _ = latest_completed_run(spark, root)
+    raw = read_table(spark, root, "offer_observations").filter(F.col("run_id") == F.lit(run_id))
+    return catalog.catalog_stats(ingest.valid_offers(ingest.ingest_offers(raw)))
