@@ -307,3 +307,16 @@ def script_endpoints(spark: SparkSession, root: str) -> DataFrame:
     ok = _ok_pages(spark, root)
     assets = _pages(spark, root).filter(F.col("status") == 200).select("url", F.col("html").alias("body"))
     return census.script_endpoints(_ok_elements(spark, root), ok.select("capture_id", "url"), assets)
+
+
+def page_extraction_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per captured offer page of an enabled provider: status, element and offer
+    counts, and a state of 'failed', 'unparsed', 'no_offers' or 'ok', so pages
+    that yield nothing are visible instead of reading as removed plans."""
+    reg = read_table(spark, root, "page_registry").filter(~F.col("info_only")).select("page_key", "default_network", "layout")
+    providers = read_table(spark, root, "provider_registry").filter(F.col("enabled")).select("provider_id", "provider_name")
+    every = _pages(spark, root).join(reg, "page_key").join(providers, "provider_id")
+    usable = _layout_pages(spark, root)
+    stored = stored_elements(spark, usable, work)
+    offers = layouts.extract_offers(stored, usable.drop("html"))
+    return layouts.extraction_report(every, stored, offers)
