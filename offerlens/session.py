@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "offerlens", master: str | None = None, partitions: int = 8) -> SparkSession:
@@ -34,13 +34,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, table versions and exports.
 
     Reads ``spark.checkpoint.dir`` from the session (the cluster names a shared
-    folder there). Only when it is unset, as in local runs and tests, a fresh
-    temporary folder is made and registered as the checkpoint folder.
+    folder there). Only when it is unset in a local run, a fresh temporary
+    folder is made and registered as the checkpoint folder; on a cluster the
+    setting is required, because executors cannot see each other's local disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="offerlens-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -48,6 +51,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared work folder and read it back.
+
+    Cuts the lineage, so neither later steps nor a lost executor repeat the work.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the work root for one job run."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -60,6 +74,3 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-
