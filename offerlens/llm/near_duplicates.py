@@ -10,8 +10,9 @@ within the distance meets under some key.
 
 Documents under a key are compared by signature, and the close ones are linked:
 all of them in small groups, by a spanning tree in large ones. Every link is then
-confirmed on the full shingle sets. Where a link of a large group fails, the
-group's members are compared again across the components found so far.
+confirmed on the full shingle sets. Where a large group has more close pairs than its
+tree, the components found so far are compared again in full, in blocks of
+``BLOCK`` documents, and only links between different components come out.
 Documents with equal sets are one node throughout.
 
 Results for odd input: texts without words have no shingles and stand alone;
@@ -35,8 +36,13 @@ SHINGLE = 5
 SIMILARITY = 75
 HASHES, CHUNKS = 64, 16
 MOST_ERRORS = 2 * CHUNKS - 1
+#: Bits of each minimum that travel with a key, a column for each.
+BITS = ("bit0", "bit1", "bit2", "bit3")
+KINDS = "".join(f", {x} long" for x in BITS)
 #: Groups under a key of up to this size are compared pair by pair.
 SMALL = 8
+#: Documents in a block of a large group.
+BLOCK = 2000
 
 _chance = np.random.default_rng(11)
 _FLIP = _chance.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -57,7 +63,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): set size, a hash of the set, index keys, and two bits of each minimum."""
+    """For each row of ``docs`` (doc_id, text): set size, a hash of the set, index keys, and the last bits of each minimum."""
     leave = [[x for x in range(4) if x != out] for out in range(4)]
 
     def run(batches):
@@ -83,13 +89,12 @@ def signatures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(np.diff(at)), long(texts.mixed(total[0] + total[1] * _TIMES[0])),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, HASHES, dtype=np.int32)), long(keys.reshape(-1))),
-                 long(((least & np.uint64(1)) * place).sum(1, dtype=np.uint64)),
-                 long(((least >> np.uint64(1) & np.uint64(1)) * place).sum(1, dtype=np.uint64))],
-                ["doc_id", "n_shingles", "whole", "keys", "low", "high"],
+                 *(long(((least >> np.uint64(k) & np.uint64(1)) * place).sum(1, dtype=np.uint64)) for k in range(len(BITS)))],
+                ["doc_id", "n_shingles", "whole", "keys", *BITS],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, whole long, keys array<long>, low long, high long"
+        run, "doc_id long, n_shingles long, whole long, keys array<long>" + KINDS
     )
 
 
@@ -109,8 +114,10 @@ def _groups(batches, names: list[str]):
 
 def _apart(rows: list[np.ndarray], i, j) -> np.ndarray:
     """In how many places the known bits of two signatures differ; ``HASHES`` if the sets' sizes differ too much."""
-    _, _, n, low, high = rows[:5]
-    apart = np.bitwise_count(((low[i] ^ low[j]) | (high[i] ^ high[j])).view(np.uint64))
+    n, differ = rows[2], 0
+    for bits in rows[3 : 3 + len(BITS)]:
+        differ = differ | (bits[i] ^ bits[j])
+    apart = np.bitwise_count(differ.view(np.uint64))
     return np.where(100 * np.minimum(n[i], n[j]) >= SIMILARITY * np.maximum(n[i], n[j]), apart, HASHES)
 
 
@@ -132,8 +139,8 @@ def _tree(rows: list[np.ndarray], a: int, b: int) -> tuple[list[tuple[int, int]]
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) to confirm, and with a key instead of b the members of large groups that hold more."""
-    columns = ["key", "doc", "n_shingles", "low", "high"]
+    """Links (a, b) to confirm, and without b the members of large groups that hold more close pairs."""
+    columns = ["key", "doc", "n_shingles", *BITS]
 
     def run(batches):
         for rows in _groups(batches, columns):
@@ -157,37 +164,70 @@ def candidates(nodes: DataFrame) -> DataFrame:
             a, b, crowd = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (a, b, crowd))
             doc = rows[1]
             pairs = np.unique(np.stack([np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])], 1), axis=0)
-            none = pa.nulls(len(pairs), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none, none, none, none], ["a", "b", *columns[:1], *columns[2:]])
-            key, _, n, low, high = (x[crowd] for x in rows)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[crowd]), pa.nulls(len(crowd), pa.int64()), *map(pa.array, (key, n, low, high))], ["a", "b", "key", "n_shingles", "low", "high"])
+            ends = np.append(pairs[:, 1], np.zeros(len(crowd), np.int64))
+            missing = np.arange(len(ends)) >= len(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(pairs[:, 0], doc[crowd])), pa.array(ends, mask=missing)], ["a", "b"])
 
     keyed = nodes.select(F.explode("keys").alias("key"), *columns[1:])
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
-        run, "a long, b long, key long, n_shingles long, low long, high long"
-    )
-
-
-def across(crowds: DataFrame, named: DataFrame) -> DataFrame:
-    """Close pairs of members of one group that lie in different components."""
-    columns = ["key", "doc", "n_shingles", "low", "high", "component"]
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+
+
+def links_within(sets: list[np.ndarray], named: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join the components ``named``, one for each two that meet."""
+    sizes = np.array([len(x) for x in sets])
+    shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingle, kind="stable")
+    ordered, owner = shingle[order], owner[order]
+    names, counts = np.unique(named, return_counts=True)
+    named, links = named.copy(), []
+    for i in np.flatnonzero(named != names[np.argmax(counts)]).tolist():
+        first, last = np.searchsorted(ordered, sets[i]), np.searchsorted(ordered, sets[i], "right")
+        n = last - first
+        holders = owner[np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())]
+        common = np.bincount(holders, minlength=len(sets))
+        like = np.flatnonzero((100 * common >= SIMILARITY * (sizes + sizes[i] - common)) & (named != named[i]))
+        for j in like.tolist():
+            if named[j] != named[i]:
+                links.append((i, j))
+                named[named == named[j]] = named[i]
+    return links
+
+
+def across(crowd: DataFrame, close: DataFrame, named: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between different components among the members (doc) of large groups.
+
+    Members that ``close`` links connect are compared in full, each block of them with each.
+    """
 
     def run(batches):
-        for rows in _groups(batches, columns):
-            heads = np.flatnonzero(np.append(True, rows[0][1:] != rows[0][:-1]))
-            for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(rows[0])]):
-                for i in range(a, b - 1):
-                    j = np.arange(i + 1, b)
-                    j = j[rows[5][j] != rows[5][i]]
-                    j = j[_apart(rows, i, j) <= MOST_ERRORS]
-                    if len(j):
-                        x, y = np.full(len(j), rows[1][i]), rows[1][j]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-
-    members = crowds.join(named, crowds["a"] == named["id"], "left").select(
-        "key", F.col("a").alias("doc"), "n_shingles", "low", "high", F.coalesce("component", "a").alias("component")
+        unit, rows = None, []
+
+        def found():
+            sets, at = shingle_sets(pa.array([x[2] for x in rows], pa.large_string()))
+            links = links_within([sets[a:b] for a, b in zip(at, at[1:])], np.array([x[1] for x in rows])) if len(rows) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([rows[x[k]][0] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for now, *row in zip(*(batch[x].to_pylist() for x in ("unit", "doc", "component", "text"))):
+                if now != unit and rows:
+                    yield found()
+                    rows = []
+                unit = now
+                rows.append(row)
+        if rows:
+            yield found()
+
+    groups = stored(connected(close), "close-groups").withColumnRenamed("component", "group")
+    members = stored(crowd.distinct().join(groups, F.col("doc") == F.col("id")).select("doc", "group"), "crowd")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("doc"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        members.join(sizes, "group").join(named, F.col("doc") == F.col("id"), "left")
+        .select("doc", "group", F.coalesce("component", "doc").alias("component"), block.alias("block"), other.alias("other"))
+        .select("doc", "component", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
     )
-    return members.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    texts_of = stored(docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(members, "doc", "left_semi").distinct(), "crowd-texts")
+    return dealt.join(texts_of, "doc").repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -216,17 +256,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     nodes = known.groupBy("whole").agg(
-        F.min("doc_id").alias("doc"), *(F.any_value(x).alias(x) for x in ("n_shingles", "keys", "low", "high"))
+        F.min("doc_id").alias("doc"), *(F.any_value(x).alias(x) for x in ("n_shingles", "keys", *BITS))
     )
     found = stored(candidates(nodes), "candidate-links")
     links = stored(confirmed(found.where("b is not null").select("a", "b"), docs), "confirmed-links")
     named = stored(connected(links), "components")
-    crowds = found.where("b is null")
-    if not crowds.isEmpty():
-        more = stored(across(crowds, named), "links-across")
+    crowd = found.where("b is null").select(F.col("a").alias("doc"))
+    if not crowd.isEmpty():
+        more = stored(across(crowd, found.where("b is not null").select("a", "b"), named, docs), "links-across")
         if not more.isEmpty():
-            links = links.union(stored(confirmed(more, docs), "confirmed-links"))
-            named = stored(connected(links), "components")
+            named = stored(connected(links.union(more)), "components")
     first = nodes.select("whole", "doc").join(named, nodes["doc"] == named["id"], "left").select(
         F.col("whole"), F.coalesce("component", "doc").alias("component")
     )
