@@ -133,7 +133,11 @@ def learn(net: dict[str, np.ndarray], ids: np.ndarray, around: np.ndarray, rate:
     back *= 1 - h * h
     net["shift"] -= rate * back.mean(0)
     for k in range(2 * REACH):
-        np.add.at(net["seen"][k], around[k], -rate * back / np.sqrt(n))
+        # Words that occur several times in the batch add up first.
+        order = np.argsort(around[k].astype(np.uint16), kind="stable")
+        seen = around[k][order]
+        heads = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+        net["seen"][k][seen[heads]] -= np.float32(rate / np.sqrt(n)) * np.add.reduceat(back[order], heads)
 
 
 def flat(net: dict[str, np.ndarray]) -> np.ndarray:

@@ -182,6 +182,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for now, doc, key, start, around in zip(*(batch[x].to_pylist() for x in ("anchor", "doc_id", "key", "start", "around"))):
                 if now != anchor:
+                    if len(seen) == 1:  # all surroundings of the last anchor are equal, so nothing is left to compare
+                        size -= len(block.pop()[0])
                     if size >= BLOCK:
                         yield flush()
                     anchor, seen = now, {}
