@@ -9,6 +9,9 @@ collection. Alerts from all rules share one wide nullable schema.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +53,15 @@ def last_previous(prev: DataFrame, key: list[str], seq: str = "obs_id") -> DataF
     ).select(*key, "_p.*")
 
 
+def matched(rows: DataFrame, other: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``other`` on ``key``, where null equals null."""
+    there = other.select(*(F.col(k).alias(f"_{k}") for k in key), *(c for c in other.columns if c not in key))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key))
+    return rows.join(there, same, how).drop(*(f"_{k}" for k in key))
+
+
 def price_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
-    j = cur.join(last_previous(prev, key, seq), key)
+    j = matched(cur, last_previous(prev, key, seq), key)
     old, new = F.coalesce(F.col("old_price"), F.lit(0.0)), F.coalesce(F.col("price"), F.lit(0.0))
     diff = new - old
     changed = j.filter(old != new)
@@ -69,7 +79,7 @@ def price_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY,
 
 
 def promo_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
-    j = cur.join(last_previous(prev, key, seq), key)
+    j = matched(cur, last_previous(prev, key, seq), key)
     old = F.coalesce(F.col("old_promo_raw"), F.lit(0.0))
     new = F.coalesce(F.col("promo_price"), F.lit(0.0))
     changed = j.filter((old != new) & ((old != 0) | (new != 0)))
@@ -82,7 +92,7 @@ def promo_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY,
 
 
 def new_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) -> DataFrame:
-    fresh = cur.join(prev.select(*key), key, "left_anti")
+    fresh = matched(cur, prev.select(*key), key, "left_anti")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     return _wide(fresh.select(
         F.lit("new_plan").alias("type"), F.lit("medium").alias("severity"), "provider", "plan_name",
@@ -93,7 +103,7 @@ def new_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) ->
 
 
 def removed_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) -> DataFrame:
-    gone = prev.join(cur.select(*key), key, "left_anti")
+    gone = matched(prev, cur.select(*key), key, "left_anti")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     return _wide(gone.select(
         F.lit("removed_plan").alias("type"), F.lit("low").alias("severity"), "provider", "plan_name",

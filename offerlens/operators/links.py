@@ -18,8 +18,15 @@ ABSOLUTE = r"(?i)^https?://"
 
 @pandas_udf(StringType())
 def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """Standard relative-reference resolution (Arrow-batched)."""
-    return pd.Series([None if r is None else (r if b is None else urljoin(b, r)) for b, r in zip(base, ref)])
+    """Standard relative-reference resolution (Arrow-batched); a malformed reference stays as it is."""
+
+    def resolved(b, r):
+        try:
+            return r if r is None or b is None else urljoin(b, r)
+        except ValueError:
+            return r
+
+    return pd.Series([resolved(b, r) for b, r in zip(base, ref)])
 
 
 def extract_links(elements: DataFrame, pages: DataFrame) -> DataFrame:

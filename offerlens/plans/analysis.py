@@ -91,10 +91,10 @@ def run_alerts(spark: SparkSession, root: str, run_id=None, previous_run=None,
                focal: str = DEFAULT_FOCAL) -> DataFrame:
     """Alerts of a run against the completed run before it: price, promo, new,
     removed, and undercuts of the focal provider."""
-    if run_id is None:
-        runs = completed_runs(spark, root, 2)
-        run_id = runs[0]
-        previous_run = previous_run if previous_run is not None else (runs[1] if len(runs) > 1 else None)
+    run_id = _latest(spark, root, run_id)
+    if previous_run is None:
+        earlier = (F.col("status") == "completed") & (F.col("run_id") < run_id)
+        previous_run = read_table(spark, root, "scrape_runs").where(earlier).agg(F.max("run_id")).first()[0]
     cur = run_plans(spark, root, run_id)
     prev = None if previous_run is None else run_plans(spark, root, previous_run)
     best = compare.cheapest_plans(cur)
