@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_KEY = ["provider", "plan_name", "speed_mbps"]
+#: Key of alerts for many runs at once; each baseline row carries the run it is compared with.
+RUN_KEY = ["run_id", *DEFAULT_KEY]
+#: What alerts need of an offer.
+OFFER_COLUMNS = ["obs_id", *RUN_KEY, "price", "promo_price"]
 HIGH_PRICE_CHANGE = 10
 
 ALERT_COLUMNS = (
-    "type", "severity", "provider", "plan_name", "speed", "old_price", "new_price", "difference", "direction",
+    "run_id", "obs_id", "type", "severity", "provider", "plan_name", "speed", "old_price", "new_price", "difference", "direction",
     "old_promo", "new_promo", "price", "tier", "focal_price", "competitor", "competitor_price", "gap_amount",
     "gap_pct", "message",
 )
 _TYPES = {
+    "run_id": "bigint", "obs_id": "bigint",
     "speed": "double", "old_price": "double", "new_price": "double", "difference": "double",
     "old_promo": "double", "new_promo": "double", "price": "double", "focal_price": "double",
     "competitor_price": "double", "gap_amount": "double", "gap_pct": "double",
@@ -35,8 +40,12 @@ def _dollars(c: Column) -> Column:
     return F.format_string("%.0f", F.rint(c))
 
 
-def _title(c: Column) -> Column:
-    return F.initcap(F.coalesce(c, F.lit("")))
+def _text(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit("?"))
+
+
+def _plan() -> Column:
+    return F.concat(_text("provider"), F.lit(", "), _text("plan_name"))
 
 
 def _wide(df: DataFrame) -> DataFrame:
@@ -45,6 +54,11 @@ def _wide(df: DataFrame) -> DataFrame:
     ])
 
 
+def _where(rows: DataFrame) -> list[str]:
+    """The columns that tell which run and which offer an alert is about."""
+    return [c for c in ("run_id", "obs_id") if c in rows.columns]
+
+
 def last_previous(prev: DataFrame, key: list[str], seq: str = "obs_id") -> DataFrame:
     """The last previous row per key."""
     return prev.groupBy(*key).agg(
@@ -65,16 +79,14 @@ def price_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY,
     old, new = F.coalesce(F.col("old_price"), F.lit(0.0)), F.coalesce(F.col("price"), F.lit(0.0))
     diff = new - old
     changed = j.filter(old != new)
-    arrow = F.when(diff > 0, F.lit("↑")).otherwise(F.lit("↓"))
     return _wide(changed.select(
+        *_where(cur),
         F.lit("price_change").alias("type"),
         F.when(F.abs(diff) >= HIGH_PRICE_CHANGE, F.lit("high")).otherwise(F.lit("medium")).alias("severity"),
         "provider", "plan_name", F.col("speed_mbps").alias("speed"),
         old.alias("old_price"), new.alias("new_price"), F.bround(diff, 2).alias("difference"),
         F.when(diff > 0, F.lit("increase")).otherwise(F.lit("decrease")).alias("direction"),
-        F.concat(_title(F.col("provider")), F.lit(" changed "), F.coalesce(F.col("plan_name"), F.lit("")),
-                 F.lit(" from $"), _dollars(old), F.lit(" to $"), _dollars(new), F.lit("/mo ("), arrow,
-                 F.lit(" $"), _dollars(F.abs(diff)), F.lit(")")).alias("message"),
+        F.concat(_plan(), F.lit(": price was $"), _dollars(old), F.lit(", is now $"), _dollars(new)).alias("message"),
     ))
 
 
@@ -84,10 +96,10 @@ def promo_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY,
     new = F.coalesce(F.col("promo_price"), F.lit(0.0))
     changed = j.filter((old != new) & ((old != 0) | (new != 0)))
     return _wide(changed.select(
+        *_where(cur),
         F.lit("promo_change").alias("type"), F.lit("medium").alias("severity"),
         "provider", "plan_name", old.alias("old_promo"), new.alias("new_promo"),
-        F.concat(_title(F.col("provider")), F.lit(" promo on "), F.coalesce(F.col("plan_name"), F.lit("")),
-                 F.lit(" changed from $"), _dollars(old), F.lit(" to $"), _dollars(new), F.lit("/mo")).alias("message"),
+        F.concat(_plan(), F.lit(": promotional price was $"), _dollars(old), F.lit(", is now $"), _dollars(new)).alias("message"),
     ))
 
 
@@ -95,10 +107,10 @@ def new_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) ->
     fresh = matched(cur, prev.select(*key), key, "left_anti")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     return _wide(fresh.select(
+        *_where(cur),
         F.lit("new_plan").alias("type"), F.lit("medium").alias("severity"), "provider", "plan_name",
         F.col("speed_mbps").alias("speed"), price.alias("price"),
-        F.concat(F.lit("New plan: "), _title(F.col("provider")), F.lit(" "), F.coalesce(F.col("plan_name"), F.lit("")),
-                 F.lit(" @ $"), _dollars(price), F.lit("/mo")).alias("message"),
+        F.concat(_plan(), F.lit(": first listed in this run, for $"), _dollars(price)).alias("message"),
     ))
 
 
@@ -106,24 +118,23 @@ def removed_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY)
     gone = matched(prev, cur.select(*key), key, "left_anti")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     return _wide(gone.select(
+        *_where(prev),
         F.lit("removed_plan").alias("type"), F.lit("low").alias("severity"), "provider", "plan_name",
         F.col("speed_mbps").alias("speed"), price.alias("price"),
-        F.concat(F.lit("Removed: "), _title(F.col("provider")), F.lit(" "), F.coalesce(F.col("plan_name"), F.lit("")),
-                 F.lit(" (was $"), _dollars(price), F.lit("/mo)")).alias("message"),
+        F.concat(_plan(), F.lit(": no longer listed, last for $"), _dollars(price)).alias("message"),
     ))
 
 
 def undercut_alerts(gaps: DataFrame, focal: str) -> DataFrame:
     """One high-severity alert per tier where a competitor undercuts ``focal``."""
     return _wide(gaps.select(
+        *(c for c in ("run_id",) if c in gaps.columns), F.col("focal_obs_id").alias("obs_id"),
         F.lit("focal_undercut").alias("type"), F.lit("high").alias("severity"),
         F.col("tier_label").alias("tier"), "focal_price",
         F.col("cheapest_competitor").alias("competitor"),
         F.col("cheapest_competitor_price").alias("competitor_price"), "gap_amount", "gap_pct",
-        F.concat(F.lit("⚠ "), F.col("tier_label"), F.lit(" tier: "), _title(F.col("cheapest_competitor")),
-                 F.lit(" is $"), _dollars(F.col("gap_amount")), F.lit("/mo cheaper than "), F.lit(focal.title()),
-                 F.lit(" ($"), _dollars(F.col("cheapest_competitor_price")), F.lit(" vs $"),
-                 _dollars(F.col("focal_price")), F.lit(")")).alias("message"),
+        F.concat(F.col("tier_label"), F.lit(": "), _text("cheapest_competitor"), F.lit(" asks $"),
+                 _dollars(F.col("cheapest_competitor_price")), F.lit(f", {focal} $"), _dollars(F.col("focal_price"))).alias("message"),
     ))
 
 

@@ -102,7 +102,7 @@ def embedded_data_census(elements: DataFrame) -> DataFrame:
     ``json_ld``: each item of each JSON-LD block with its @type and, for a
     product group, its variant count; a block that does not parse is one
     ``json_ld_error`` row. ``blob``: framework data assignments in inline
-    scripts (``window.__x``, ``__NEXT_DATA__``). ``keyword``: the first plan
+    scripts (``window.__x``, ``__NEXT_DATA__``), named in the text or the script's id. ``keyword``: the first plan
     keyword (case-insensitive) an inline script mentions, with 50 characters
     before and 200 after it.
     """
@@ -129,8 +129,9 @@ def embedded_data_census(elements: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("variants"), F.substring("text", 1, 200).alias("snippet"),
     )
     inline = scripts.filter(~F.coalesce(attr("type") == JSON_LD, F.lit(False)) & (F.length("text") > 0))
+    named = F.concat_ws(" ", attr("id"), F.col("text"))
     blobs = inline.select(
-        "capture_id", "node_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(BLOB), 1))).alias("label")
+        "capture_id", "node_id", F.explode(F.array_distinct(F.regexp_extract_all(named, F.lit(BLOB), 1))).alias("label")
     ).select(
         "capture_id", "node_id", F.lit("blob").alias("kind"), "label",
         F.lit(None).cast("int").alias("variants"), F.lit(None).cast("string").alias("snippet"),

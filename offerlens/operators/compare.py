@@ -8,7 +8,7 @@ later step (winners, flags, rankings, focal wins and gaps) works on that
 result, at most eight tiers times the number of providers.
 
 ``seq`` orders rows (first seen wins ties); ``focal`` is the provider under
-analysis.
+analysis; ``per`` names further columns, such as the run, that keep comparisons apart.
 """
 
 from __future__ import annotations
@@ -24,30 +24,30 @@ BEST_FIELDS = (
 )
 
 
-def cheapest_plans(tiered: DataFrame, seq: str = "obs_id") -> DataFrame:
+def cheapest_plans(tiered: DataFrame, seq: str = "obs_id", per: tuple[str, ...] = ()) -> DataFrame:
     """The whole cheapest row per tier and provider, and the provider's first position.
 
     Rows in the 'unknown' tier leave the comparison.
     """
     rows = tiered.filter(F.col("tier") != UNKNOWN_TIER)
-    return rows.groupBy("tier", "provider").agg(
+    return rows.groupBy(*per, "tier", "provider").agg(
         F.min_by(F.struct(*[F.col(c) for c in BEST_FIELDS], F.col(seq).alias("row_seq")),
                  F.struct(F.col("effective_price"), F.col(seq))).alias("_b"),
         F.min(seq).alias("first_seq"),
         F.count(F.lit(1)).alias("plans"),
-    ).select("tier", "provider", "_b.*", "first_seq", "plans")
+    ).select(*per, "tier", "provider", "_b.*", "first_seq", "plans")
 
 
 def _rank_in_tier(best: DataFrame, *order) -> F.Column:
     return F.row_number().over(Window.partitionBy("tier").orderBy(*order))
 
 
-def tier_comparison(best: DataFrame) -> DataFrame:
+def tier_comparison(best: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Per tier: cheapest, dearest and best-value provider among the cheapest rows."""
     cheap = F.struct(F.col("effective_price"), F.col("first_seq"))
     dear = F.struct((-F.col("effective_price")).alias("p"), F.col("first_seq"))
     value = F.struct((-F.col("value_score")).alias("v"), F.col("first_seq"))
-    agg = best.groupBy("tier").agg(
+    agg = best.groupBy(*per, "tier").agg(
         F.min_by("provider", cheap).alias("cheapest"),
         F.min("effective_price").alias("cheapest_price"),
         F.min_by("provider", dear).alias("most_expensive"),
@@ -58,7 +58,7 @@ def tier_comparison(best: DataFrame) -> DataFrame:
     )
     t = F.col("tier")
     return agg.select(
-        "tier", tier_label(t).alias("tier_label"), speed_range(t).alias("speed_range"),
+        *per, "tier", tier_label(t).alias("tier_label"), speed_range(t).alias("speed_range"),
         tier_order(t).alias("tier_order"), "cheapest", "cheapest_price", "most_expensive",
         "most_expensive_price", "best_value", "best_value_score", "providers",
     )
@@ -110,24 +110,24 @@ def focal_advantages(best: DataFrame, tiers: DataFrame, focal: str) -> DataFrame
     )
 
 
-def focal_gaps(best: DataFrame, tiers: DataFrame, focal: str) -> DataFrame:
+def focal_gaps(best: DataFrame, tiers: DataFrame, focal: str, per: tuple[str, ...] = ()) -> DataFrame:
     """Tiers where ``focal`` is present but not cheapest, with the gap to the winner
     and its percentage of the winner's price (null when the winner is free)."""
     mine = best.filter(F.col("provider") == focal)
     lost = tiers.filter(F.col("cheapest") != focal).select(
-        "tier", "tier_label", "tier_order", "cheapest", "cheapest_price"
+        *per, "tier", "tier_label", "tier_order", "cheapest", "cheapest_price"
     )
-    j = mine.join(lost, "tier")
+    j = mine.join(lost, [*per, "tier"])
     gap = F.col("effective_price") - F.col("cheapest_price")
     return j.select(
-        "tier", "tier_label", F.col("effective_price").alias("focal_price"),
+        *per, "tier", "tier_label", F.col("effective_price").alias("focal_price"),
         F.col("plan_name").alias("focal_plan"), F.col("speed_mbps").alias("focal_speed"),
         F.col("value_score").alias("focal_value_score"),
         F.col("cheapest").alias("cheapest_competitor"),
         F.col("cheapest_price").alias("cheapest_competitor_price"),
         F.bround(gap, 2).alias("gap_amount"),
         F.bround(F.try_divide(gap, F.col("cheapest_price")) * 100, 1).alias("gap_pct"),
-        "tier_order",
+        "tier_order", F.col("row_seq").alias("focal_obs_id"),
     )
 
 
@@ -175,3 +175,27 @@ def facets(tiered: DataFrame) -> DataFrame:
     tiers = tiered.select(F.lit("tier").alias("facet"), F.col("tier").alias("value"), tier_order(F.col("tier")).alias("order"))
     both = networks.unionByName(providers).unionByName(tiers)
     return both.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+
+
+def tier_leaders(best: DataFrame, focal: str) -> DataFrame:
+    """Per run and tier: the cheapest provider, whether it changed since the tier's
+    run before, and the price and place of ``focal``. Equal prices share a place.
+
+    ``best`` has one row per run, tier and provider; the second window sees one
+    row per run and tier.
+    """
+    place = F.rank().over(Window.partitionBy("run_id", "tier").orderBy("effective_price"))
+    mine = F.col("provider") == focal
+    leaders = best.withColumn("place", place).groupBy("run_id", "tier").agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.min_by("provider", F.struct("effective_price", "first_seq")).alias("leader"),
+        F.min("effective_price").alias("leader_price"),
+        F.max(F.when(mine, F.col("effective_price"))).alias("focal_price"),
+        F.max(F.when(mine, F.col("place"))).cast("bigint").alias("focal_position"),
+    )
+    runs = Window.partitionBy("tier").orderBy("run_id")
+    changed = F.when(F.row_number().over(runs) > 1, ~F.col("leader").eqNullSafe(F.lag("leader").over(runs)))
+    return leaders.withColumn("leader_changed", changed).select(
+        "run_id", tier_label(F.col("tier")).alias("tier"), "providers", "leader", "leader_price", "leader_changed",
+        "focal_price", "focal_position",
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.shipping import ship_package
 from offerlens.functions.text import strip_ws
+from offerlens.operators.links import ABSOLUTE, resolve_url
 
 TITLE = r"(?is)<title[^>]*>(.*?)(?:</title|$)"
 CHALLENGE_TITLE = "Just a moment"
@@ -17,7 +19,7 @@ TOO_SMALL = 500
 ENDPOINT_FAMILIES = (
     ("api", r"""["'](/api/[^"']+)|["'](https?://[^"']*/api/[^"']+)""", (1, 2)),
     ("fetch", r"""fetch\(["']([^"']+)["']\)""", (1,)),
-    ("axios", r"""axios\.(get|post)\(["']([^"']+)["']\)""", (2,)),
+    ("axios", r"""axios\.(?:get|post)\(\s*["']([^"']+)["']""", (1,)),
     ("graphql", r"""["'](/graphql[^"']*)["']""", (1,)),
     ("json", r"""["']([^"']*\.json[^"']*)["']""", (1,)),
 )
@@ -52,6 +54,7 @@ def _tagger(rank: int, family: str):
 def page_endpoints(pages: DataFrame) -> DataFrame:
     """Candidate data endpoints per page, kept if site-relative or on the page's host,
     made absolute, one row per distinct endpoint with its first family."""
+    ship_package()
     src = pages.filter(F.col("html").isNotNull() & (F.length("html") > 0)).select("capture_id", "url", "html")
     found = []
     for rank, (family, pattern, groups) in enumerate(ENDPOINT_FAMILIES):
@@ -61,13 +64,8 @@ def page_endpoints(pages: DataFrame) -> DataFrame:
         "capture_id", "url", "c.*"
     ).filter(F.col("cand") != "")
     host = F.parse_url(F.col("url"), F.lit("HOST"))
-    origin = F.concat(F.parse_url(F.col("url"), F.lit("PROTOCOL")), F.lit("://"), F.parse_url(F.col("url"), F.lit("AUTHORITY")))
     kept = cands.filter(F.col("cand").startswith("/") | F.coalesce(F.col("cand").contains(host), F.lit(False)))
-    absolute = (
-        F.when(F.col("cand").startswith("//"), F.concat(F.lit("https:"), F.col("cand")))
-        .when(F.col("cand").startswith("/"), F.concat(origin, F.col("cand")))
-        .otherwise(F.col("cand"))
-    )
+    absolute = F.when(F.col("cand").rlike(ABSOLUTE), F.col("cand")).otherwise(resolve_url(F.col("url"), F.col("cand")))
     return kept.withColumn("endpoint", absolute).groupBy("capture_id", "endpoint").agg(
         F.min_by("family", "rank").alias("family")
     )

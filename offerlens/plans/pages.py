@@ -73,8 +73,9 @@ def _layout_job(layout: str):
 
 
 def offers_from_json_ld(spark: SparkSession, root: str) -> DataFrame:
-    """Variants of every product group in the JSON-LD of json_ld pages."""
-    pages = _layout_pages(spark, root, "json_ld")
+    """Variants of every product group in the JSON-LD of any successful capture; the registry only gives the network."""
+    networks = read_table(spark, root, "page_registry").select("page_key", "default_network")
+    pages = _ok_pages(spark, root).select("capture_id", "page_key", "html").join(networks, "page_key", "left")
     out = layouts.offers_from_json_ld(elements.html_elements(pages), pages)
     return out.select(
         "capture_id", "pos", "plan_name", "network_type",

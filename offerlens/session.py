@@ -67,6 +67,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'folder', 'file' or None if nothing is there, in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return None
+    return "folder" if store.getFileStatus(where).isDirectory() else "file"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used by local file APIs."""
     return path[len("file:"):] if path.startswith("file:") else path

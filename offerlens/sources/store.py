@@ -1,17 +1,24 @@
-"""Versioned Parquet tables without a table format.
+"""Parquet tables that grow by whole folders, without a table format.
 
-A table is a folder of immutable versions ``v000001``, ``v000002``, ... plus a
-manifest folder to which each commit appends one small JSON record. A
-version is visible only once its manifest record exists, so readers never see
-a half-written version, and a writer never overwrites the version it reads.
+Every write goes to a folder of its own and becomes visible with one small JSON
+record in a manifest. Readers never see a half-written folder, a writer never
+overwrites what it reads, and a write that was stopped half-way leaves a folder
+that nothing refers to, so the next attempt is free to go on.
+
+``VersionedTable`` reads as its newest version, ``BatchTable`` as all its batches
+together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from offerlens.session import path_kind
+
 MANIFEST_SCHEMA = StructType([
     StructField("version", LongType()),
     StructField("path", StringType()),
@@ -19,28 +26,34 @@ MANIFEST_SCHEMA = StructType([
 ])
 
 
-class VersionedTable:
+class _Recorded:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except Exception:
+        if path_kind(self.spark, self.manifest_path) is None:
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
 
-    def latest(self) -> tuple[int, str] | None:
+    def has_tag(self, tag: str) -> bool:
         m = self._manifest()
-        if m is None:
-            return None
-        row = m.orderBy(F.col("version").desc()).select("version", "path").first()
-        return None if row is None else (int(row[0]), row[1])
+        return m is not None and not m.filter(F.col("tag") == tag).isEmpty()
 
-    def has_tag(self, tag: str) -> bool:
+    def _write(self, df: DataFrame, version: int, tag: str) -> str:
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        record = self.spark.createDataFrame([(version, path, tag)], MANIFEST_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.manifest_path)
+        return path
+
+
+class VersionedTable(_Recorded):
+    def latest(self) -> tuple[int, str] | None:
         m = self._manifest()
-        return m is not None and m.filter(F.col("tag") == tag).limit(1).count() > 0
+        row = None if m is None else m.orderBy(F.col("version").desc()).select("version", "path").first()
+        return None if row is None else (int(row[0]), row[1])
 
     def read(self) -> DataFrame | None:
         cur = self.latest()
@@ -49,9 +62,20 @@ class VersionedTable:
     def commit(self, df: DataFrame, tag: str = "") -> str:
         """Write ``df`` as the next version and record it; returns the version path."""
         cur = self.latest()
-        version = 1 if cur is None else cur[0] + 1
-        path = f"{self.root}/v{version:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, path, tag)], MANIFEST_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.manifest_path)
-        return path
+        return self._write(df, 1 if cur is None else cur[0] + 1, tag)
+
+
+class BatchTable(_Recorded):
+    """Rows added batch by batch; a batch that is delivered again adds nothing."""
+
+    def add(self, df: DataFrame, batch_id: int) -> None:
+        if not self.has_tag(str(batch_id)):
+            self._write(df, batch_id, str(batch_id))
+
+    def _batches(self) -> list[Row]:
+        m = self._manifest()
+        return [] if m is None else m.collect()
+
+    def read(self) -> DataFrame | None:
+        paths = [r.path for r in self._batches()]
+        return self.spark.read.parquet(*paths) if paths else None

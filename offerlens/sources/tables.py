@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The run table.
+RUNS = "scrape_runs"
 TABLES = (
     "provider_registry",
     "page_registry",
-    "scrape_runs",
+    RUNS,
     "offer_observations",
     "current_plans",
     "captured_pages",

@@ -1,39 +1,29 @@
-"""Shared pieces of the offer streams: source, copies and batch bookkeeping."""
+"""The offer table as a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from offerlens.sources.tables import table_path
+from collections.abc import Callable
 
-# How far out of ingestion order a copy of a row may arrive and still be
-# recognised as a copy. Copies are identical (same ingestion time), so any
-# non-negative delay works for an in-order stream; the slack covers files that
-# land out of order.
-COPY_WATERMARK = "7 days"
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from offerlens.session import path_kind
 
-def offer_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 max_files: int | None = None) -> DataFrame:
-    """Offer rows as a stream from the Parquet files landing in ``folder``.
 
-    Files are taken in arrival order; ``file_glob`` picks the offer files when
-    the folder holds other tables too.
-    """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of its files, be it one file or a folder
+    to which files are added."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def offer_source(root: str) -> tuple[str, str]:
-    """(folder, glob) of the offer table in a monitoring root."""
-    path = table_path(root, "offer_observations")
+    if path_kind(spark, path) == "folder":
+        return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
-    return folder, name
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def without_copies(stream: DataFrame) -> DataFrame:
-    """Drop rows delivered twice (equal ``obs_id``) with bounded state."""
-    return stream.withWatermark("ingested_at", COPY_WATERMARK).dropDuplicatesWithinWatermark(["obs_id"])
+def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Give every micro-batch to ``process``: all that is there, or a new batch each minute."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -1,12 +1,13 @@
 """Keep the current-plan table up to date as offer rows land.
 
 Each micro-batch is cleaned and validated; invalid rows go to a quarantine
-folder, valid rows are reduced to one winner per plan key (latest
-``scraped_at``, ties to the highest ``obs_id``) and merged into a running
-winners table, and the stored table overlaid with the winners is published
-as a new version. The merge is a max, so the result does not depend on how
-the stream is cut into batches or on rows arriving late, and every step is
-tagged with the batch id so a replayed batch after a restart changes nothing.
+table, valid rows are reduced to one winner per plan key (latest
+observation, ties to the highest ``obs_id``) and merged into a running
+winners table. The winners are then merged into the last published version of
+the current table, so plans keep their ids. The merge is a maximum: rows that
+come late or twice, the order of files and the cut into batches make no
+difference. Every step is recorded under its batch id, so a batch that is
+delivered again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -17,54 +18,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.operators import current as cur
 from offerlens.operators import ingest
-from offerlens.sources.store import VersionedTable
-from offerlens.streaming.common import without_copies
+from offerlens.sources.store import BatchTable, VersionedTable
+from offerlens.streaming.common import run_batches
 
 
 class CurrentPlanStream:
     def __init__(self, spark: SparkSession, base: DataFrame, providers: DataFrame, work: str):
-        self.spark = spark
         self.base = base
         self.providers = providers
-        self.work = work.rstrip("/")
-        self.winners = VersionedTable(spark, f"{self.work}/winners")
-        self.published = VersionedTable(spark, f"{self.work}/current")
-        self.quarantine_path = f"{self.work}/quarantine"
+        self.winners = VersionedTable(spark, f"{work}/winners")
+        self.published = VersionedTable(spark, f"{work}/current")
+        self.quarantine = BatchTable(spark, f"{work}/quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if self.published.has_tag(tag):
             return
-        cleaned = ingest.clean_offers(batch).withColumns({
-            "speed_mbps": ingest.speed_mbps(F.col("download_speed"), F.col("speed")),
-        })
-        cleaned = cleaned.withColumn("validation_error", ingest.validation_error(cleaned)).persist()
+        cleaned = ingest.ingest_offers(batch).persist()
         try:
-            bad = ingest.quarantined_offers(cleaned).withColumn("batch_id", F.lit(batch_id))
-            bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            valid = cur.resolve_provider_ids(ingest.valid_offers(cleaned), self.providers)
-            rows = cur.to_current_rows(valid, F.col("scraped_at"))
-            fresh = cur.latest_per_key(rows, ["last_checked", "obs_id"])
-            previous = self.winners.read()
-            merged = fresh if previous is None else cur.latest_per_key(
-                previous.unionByName(fresh), ["last_checked", "obs_id"]
-            )
+            self.quarantine.add(ingest.quarantined_offers(cleaned), batch_id)
             if not self.winners.has_tag(tag):
-                self.winners.commit(merged, tag)
-            winners = self.winners.read()
-            self.published.commit(cur.merge_current(self.base, winners), tag)
+                valid = cur.resolve_provider_ids(ingest.valid_offers(cleaned), self.providers)
+                rows = cur.to_current_rows(valid, F.col("scraped_at"))
+                previous = self.winners.read()
+                rows = rows if previous is None else previous.unionByName(rows)
+                self.winners.commit(cur.latest_per_key(rows, ["last_checked", "obs_id"]), tag)
+            self.published.commit(cur.merge_current(self.current(), self.winners.read()), tag)
         finally:
             cleaned.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = without_copies(stream).writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return run_batches(stream, self.process, checkpoint, available_now)
 
-    def current(self) -> DataFrame | None:
-        return self.published.read()
-
-    def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+    def current(self) -> DataFrame:
+        """The last published version, at first the table as it was stored."""
+        published = self.published.read()
+        return self.base if published is None else published

@@ -1,110 +1,94 @@
 """Daily lowest effective price per speed tier, as a stream.
 
-Windows are calendar days of ``scraped_at`` (UTC). A row counts only if it was
-ingested at most three days after its window's end, a per-row test, so the
-result does not depend on how the stream is batched. Each micro-batch is
-reduced to partial aggregates per (window, tier) (row count and the minimum
-of (effective price, obs_id, provider)) and merged into a running state
-table; windows whose lateness allowance has passed on the ingestion clock are
-emitted once to an append-only output. Batch ids tag every write, so a
-restart from the checkpoint repeats nothing.
+Windows are calendar days of the observation time (UTC). A row counts only if it
+was ingested at most three days after its window's end, a test of the row alone,
+so neither the cut into batches nor the order of files changes which rows count.
+
+Each micro-batch adds its counted rows, narrowed to five columns, to a table.
+Prices are computed from that table, where copies of a row are recognised by
+``obs_id`` however far apart they came. A window is emitted once, in the batch
+in which the ingestion clock passes its last day of grace; the stretches of
+the clock that batches cover do not overlap, so no window comes twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.operators import ingest, pricing
-from offerlens.sources.store import VersionedTable
-from offerlens.streaming.common import without_copies
+from offerlens.sources.store import BatchTable, VersionedTable
+from offerlens.streaming.common import run_batches
 
 ALLOWED_LATENESS_DAYS = 3
+PRICES = "window_start timestamp, tier string, offers bigint, min_effective double, cheapest_provider string"
 
 
-def partial_tier_prices(batch: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
-    """Counted rows of one batch reduced to partials per window and tier."""
-    cleaned = ingest.clean_offers(batch).withColumn(
-        "speed_mbps", ingest.speed_mbps(F.col("download_speed"), F.col("speed"))
-    )
-    valid = ingest.valid_offers(cleaned.withColumn("validation_error", ingest.validation_error(cleaned)))
-    priced = pricing.with_offer_pricing(valid).withColumn("tier", pricing.tier_of(F.col("speed_mbps")))
-    window_start = F.date_trunc("day", F.col("scraped_at"))
-    counted = priced.withColumn("window_start", window_start).filter(
-        (F.col("tier") != pricing.UNKNOWN_TIER)
-        & (F.col("ingested_at") <= F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS"))
-    )
-    return counted.groupBy("window_start", "tier").agg(
-        F.count(F.lit(1)).alias("offers"),
-        F.min(F.struct("effective_price", "obs_id", "provider")).alias("best"),
-    )
+def closes_at(lateness_days: int) -> Column:
+    """The last moment at which a row of ``window_start`` may arrive."""
+    return F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
 
 
-def merge_partials(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start", "tier").agg(
-        F.sum("offers").alias("offers"), F.min("best").alias("best")
+def counted_offers(batch: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
+    """The valid offers of known tiers that came in time, with their window."""
+    priced = pricing.assign_tier(pricing.with_offer_pricing(ingest.valid_offers(ingest.ingest_offers(batch))))
+    return (
+        priced.withColumn("window_start", F.date_trunc("day", "scraped_at"))
+        .where((F.col("tier") != pricing.UNKNOWN_TIER) & (F.col("ingested_at") <= closes_at(lateness_days)))
+        .select("window_start", "tier", "obs_id", "effective_price", "provider")
     )
 
 
-def finalize(state: DataFrame) -> DataFrame:
-    return state.select(
-        "window_start", "tier", F.col("offers").cast("bigint").alias("offers"),
-        F.col("best.effective_price").alias("min_effective"),
-        F.col("best.provider").alias("cheapest_provider"),
+def daily_prices(counted: DataFrame) -> DataFrame:
+    """One row per window and tier; rows with equal ``obs_id`` count once."""
+    return counted.dropDuplicates(["obs_id"]).groupBy("window_start", "tier").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.min("effective_price").alias("min_effective"),
+        F.min_by("provider", F.struct("effective_price", "obs_id")).alias("cheapest_provider"),
     )
 
 
+def _passes_midnight(before: datetime | None, now: datetime) -> bool:
+    """Whether some window may have closed, as windows close at midnight."""
+    day = 24 * 60 * 60
+    return before is None or -(-before.timestamp() // day) * day < now.timestamp()
+
+
 class TierPriceStream:
     def __init__(self, spark: SparkSession, work: str, lateness_days: int = ALLOWED_LATENESS_DAYS):
         self.spark = spark
-        self.work = work.rstrip("/")
         self.lateness_days = lateness_days
-        self.state = VersionedTable(spark, f"{self.work}/state")
-        self.clock = VersionedTable(spark, f"{self.work}/clock")
-        self.emitted_path = f"{self.work}/emitted"
+        self.counted = BatchTable(spark, f"{work}/counted")
+        self.closed = BatchTable(spark, f"{work}/closed")
+        self.clock = VersionedTable(spark, f"{work}/clock")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if self.clock.has_tag(tag):
             return
-        batch = batch.persist()
-        try:
-            parts = partial_tier_prices(batch, self.lateness_days)
-            previous = self.state.read()
-            merged = parts if previous is None else merge_partials(previous.unionByName(parts))
-            if not self.state.has_tag(tag):
-                self.state.commit(merged, tag)
-            state = self.state.read()
-            seen = batch.agg(F.max("ingested_at")).first()[0]
-            last = self.clock.read()
-            old = None if last is None else last.first()[0]
-            now = seen if old is None or (seen is not None and seen > old) else old
-            if now is not None:
-                closing = F.col("window_start") + F.expr(f"INTERVAL {1 + self.lateness_days} DAYS")
-                closed = finalize(state).filter(closing < F.lit(now))
-                done = self.emitted()
-                if done is not None:
-                    closed = closed.join(done.select("window_start", "tier"), ["window_start", "tier"], "left_anti")
-                closed.write.mode("overwrite").parquet(f"{self.emitted_path}/batch_id={batch_id}")
-            clock_row = self.spark.createDataFrame([(now,)], "clock timestamp")
-            self.clock.commit(clock_row, tag)
-        finally:
-            batch.unpersist()
-
-    def emitted(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.emitted_path)
-        except Exception:
-            return None
-
-    def result(self) -> DataFrame | None:
-        state = self.state.read()
-        return None if state is None else finalize(state)
+        self.counted.add(counted_offers(batch, self.lateness_days), batch_id)
+        clock = self.clock.read()
+        before = None if clock is None else clock.first()[0]
+        times = [t for t in (before, batch.agg(F.max("ingested_at")).first()[0]) if t is not None]
+        now = max(times, default=None)
+        if now is not None and _passes_midnight(before, now):
+            closes = closes_at(self.lateness_days)
+            due = closes < F.lit(now) if before is None else (closes >= F.lit(before)) & (closes < F.lit(now))
+            self.closed.add(daily_prices(self.counted.read().where(due)), batch_id)
+        self.clock.commit(self.spark.createDataFrame([(now,)], "clock timestamp"), tag)
+
+    def emitted(self) -> DataFrame:
+        """The windows closed so far, each as it stood when it closed."""
+        closed = self.closed.read()
+        return self.spark.createDataFrame([], PRICES) if closed is None else closed
+
+    def result(self) -> DataFrame:
+        """Every window, open ones included, over all rows that came so far."""
+        counted = self.counted.read()
+        return self.spark.createDataFrame([], PRICES) if counted is None else daily_prices(counted)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = without_copies(stream).writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return run_batches(stream, self.process, checkpoint, available_now)

@@ -8,10 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "provider_registry", "page_registry", "scrape_runs", "offer_observations",
-    "current_plans", "captured_pages", "api_payloads", "endpoint_probes",
-)
+from offerlens.sources.tables import TABLES
 
 
 @pytest.fixture(scope="session")
