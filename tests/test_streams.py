@@ -1,24 +1,128 @@
-"""Streaming jobs: a restart from the checkpoint repeats nothing and changes nothing."""
+"""Streams: late and repeated rows, any order of files, table folders, and stops at any write."""
 
 from __future__ import annotations
 
-from offerlens.plans import streams
+import os
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
+from offerlens.operators.current import CURRENT_COLUMNS
+from offerlens.plans import analysis, streams
+from offerlens.sources.store import BatchTable, VersionedTable
+from offerlens.sources.tables import RUNS, read_table, table_path
+from offerlens.streaming.alerts import AlertStream
+from offerlens.streaming.common import table_stream
+from offerlens.streaming.current import CurrentPlanStream
+from offerlens.streaming.tier_prices import TierPriceStream
 from tests._compare import normalise
 
 
-def test_daily_tier_prices_restart_emits_each_window_once(spark, sf_small, tmp_path):
-    work = str(tmp_path / "daily")
-    first = normalise(tuple(r) for r in streams.stream_daily_tier_prices(spark, sf_small, work=work).collect())
-    again = normalise(tuple(r) for r in streams.stream_daily_tier_prices(spark, sf_small, work=work).collect())
-    assert first == again
-    emitted = spark.read.parquet(f"{work}/emitted")
-    keys = emitted.groupBy("window_start", "tier").count()
-    assert keys.filter("count > 1").count() == 0
-    assert emitted.count() > 0
+def _rows(df, *columns):
+    return normalise(tuple(r) for r in df.select(*columns or df.columns).collect())
+
+
+@pytest.fixture(scope="module")
+def newest_first(spark, sf_small, tmp_path_factory):
+    """The offers as a folder of four files, of which the newest landed first."""
+    path = str(tmp_path_factory.mktemp("landing") / "offers.parquet")
+    offers = read_table(spark, sf_small, "offer_observations")
+    cuts = offers.approxQuantile("run_id", [0.25, 0.5, 0.75], 0)
+    part = sum((F.when(F.col("run_id") > c, 1).otherwise(0) for c in cuts), F.lit(0))
+    landed = time.time() - 1000
+    for i in (3, 2, 1, 0):
+        offers.where(part == i).coalesce(1).write.mode("append").parquet(path)
+        for name in os.listdir(path):
+            file = os.path.join(path, name)
+            if os.path.getmtime(file) > landed + 500:
+                os.utime(file, (landed + 10 * (3 - i), landed + 10 * (3 - i)))
+    return path
+
+
+def test_files_in_reverse_order_give_the_same_prices(spark, sf_small, newest_first, tmp_path):
+    job = TierPriceStream(spark, str(tmp_path / "reverse"))
+    job.start(table_stream(spark, newest_first, max_files=1), str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(job.counted._batches()) == 4
+    assert _rows(job.result()) == _rows(streams.stream_daily_tier_prices(spark, sf_small, work=str(tmp_path / "whole")))
+
+
+def test_files_in_reverse_order_give_the_same_plans(spark, sf_small, newest_first, tmp_path):
+    base, providers = (read_table(spark, sf_small, t) for t in ("current_plans", "provider_registry"))
+    job = CurrentPlanStream(spark, base, providers, str(tmp_path / "reverse"))
+    job.start(table_stream(spark, newest_first, max_files=1), str(tmp_path / "checkpoint")).awaitTermination()
+    whole = streams.stream_current_plans(spark, sf_small, work=str(tmp_path / "whole"))
+    assert _rows(job.current(), *CURRENT_COLUMNS[1:]) == _rows(whole, *CURRENT_COLUMNS[1:])
+    assert job.current().select("plan_id").distinct().count() == whole.count()
+
+
+@pytest.mark.parametrize("writes", range(1, 4))
+def test_a_stop_in_any_write_changes_nothing(spark, sf_small, tmp_path, monkeypatch, writes):
+    """The second of two batches is stopped in one of its three writes, then delivered again."""
+    offers = read_table(spark, sf_small, "offer_observations")
+    middle = offers.approxQuantile("run_id", [0.5], 0)[0]
+    first, second = offers.where(F.col("run_id") <= middle), offers.where(F.col("run_id") > middle)
+    base, providers = (read_table(spark, sf_small, t) for t in ("current_plans", "provider_registry"))
+
+    def jobs(name):
+        work = str(tmp_path / name)
+        return TierPriceStream(spark, f"{work}/prices"), CurrentPlanStream(spark, base, providers, f"{work}/plans")
+
+    def results(prices, plans):
+        return _rows(prices.result()), _rows(prices.emitted()), _rows(plans.current())
+
+    smooth, stopped = jobs("smooth"), jobs("stopped")
+    for job in smooth:
+        job.process(first, 0)
+        job.process(second, 1)
+    for job in stopped:
+        job.process(first, 0)
+        left, write = [writes], BatchTable._write
+
+        def failing(self, df, version, tag):
+            # The stop leaves a written folder that no record names.
+            if left[0] <= 1:
+                df.write.parquet(f"{self.root}/v{version:06d}-unrecorded-{writes}")
+                raise InterruptedError
+            left[0] -= 1
+            return write(self, df, version, tag)
+
+        with monkeypatch.context() as patch:
+            for table in (BatchTable, VersionedTable):
+                patch.setattr(table, "_write", failing)
+            try:
+                job.process(second, 1)
+            except InterruptedError:
+                pass
+        job.process(second, 1)
+        job.process(second, 1)
+    assert results(*stopped) == results(*smooth)
+    keys = stopped[0].emitted().groupBy("window_start", "tier").count()
+    assert keys.where("count > 1").isEmpty() and not keys.isEmpty()
+
+
+def test_alert_history_is_that_of_single_runs_in_any_order(spark, sf_small, tmp_path):
+    # Made-up runs: the first five ids of the table, one of them failed, delivered out of order and twice.
+    ids = [r[0] for r in read_table(spark, sf_small, RUNS).select("run_id").orderBy("run_id").limit(5).collect()]
+    status = dict(zip(ids, ["completed", "completed", "failed", "completed", "completed"]))
+    offers = analysis.alert_plans(spark, sf_small)
+    job = AlertStream(spark, offers, str(tmp_path / "alerts"))
+    for n, batch in enumerate([[ids[3], ids[0]], [ids[2], ids[4], ids[3]], [ids[1]]]):
+        rows = spark.createDataFrame([(r, status[r]) for r in batch], "run_id long, status string")
+        job.process(rows, n)
+        job.process(rows, n)
+    got = job.latest()
+    before = {ids[1]: ids[0], ids[3]: ids[1], ids[4]: ids[3]}
+    for run, baseline in before.items():
+        want = analysis.run_alerts(spark, sf_small, run, baseline)
+        assert _rows(got.where(F.col("run_id") == run)) == _rows(want)
+    assert {r[0] for r in got.where(F.col("run_id") == ids[0]).select("type").distinct().collect()} <= {"focal_undercut"}
+    assert {r[0] for r in job.log.read().select("run_id").collect()} == {ids[0], ids[1], ids[3], ids[4]}
 
 
-def test_current_plans_restart_is_stable(spark, sf_small, tmp_path):
-    work = str(tmp_path / "current")
-    first = normalise(tuple(r) for r in streams.stream_current_plans(spark, sf_small, work=work).collect())
-    again = normalise(tuple(r) for r in streams.stream_current_plans(spark, sf_small, work=work).collect())
-    assert first == again
+def test_a_single_file_is_a_stream_too(spark, sf_small, tmp_path):
+    path = table_path(sf_small, RUNS)
+    seen = []
+    query = table_stream(spark, path).writeStream.foreachBatch(lambda df, _: seen.append(df.count()))
+    query.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(seen) == read_table(spark, sf_small, RUNS).count()
