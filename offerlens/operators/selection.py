@@ -96,9 +96,14 @@ def extract_tables(elements: DataFrame, where: Column | None = None) -> DataFram
         data_rows.select("capture_id", F.col("node_id").alias("row_id")), ["capture_id", "row_id"], "left_semi"
     ).join(headers, ["capture_id", "col"], "left")
     key = F.coalesce(F.nullif(F.col("header"), F.lit("")), F.concat(F.lit("col_"), F.col("col").cast("string")))
-    per_row = body.groupBy("capture_id", "row_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("cell_id").alias("i"), key.alias("k"), F.col("cell").alias("v")))).alias("cells"),
+    # Map keys are unique: of the cells under a repeated header the last one counts.
+    per_key = body.withColumn("key", key).groupBy("capture_id", "row_id", "key").agg(
+        F.max_by("cell", "cell_id").alias("cell"), F.max("cell_id").alias("cell_id"),
         F.max(F.length(F.coalesce(F.col("cell"), F.lit("")))).alias("_longest"),
+    )
+    per_row = per_key.groupBy("capture_id", "row_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("cell_id").alias("i"), F.col("key").alias("k"), F.col("cell").alias("v")))).alias("cells"),
+        F.max("_longest").alias("_longest"),
     ).filter(F.col("_longest") > 0)
     entries = F.transform(F.col("cells"), lambda c: F.struct(c["k"].alias("key"), c["v"].alias("value")))
     row_pos = F.row_number().over(Window.partitionBy("capture_id").orderBy("row_id")) - 1

@@ -14,8 +14,8 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "captured_pages")
 
 
-def _ok_pages(spark: SparkSession, root: str) -> DataFrame:
-    p = _pages(spark, root)
+def _ok_pages(spark: SparkSession, root: str, table: str = "captured_pages") -> DataFrame:
+    p = read_table(spark, root, table)
     return p.filter((F.col("status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0))
 
 
@@ -46,18 +46,19 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _layout_pages(spark: SparkSession, root: str, layout: str | None = None) -> DataFrame:
-    """Successful captures of offer pages of enabled providers (optionally one
-    layout), with the page's registry row and the provider's display name."""
+    """Successful captures of offer pages, with the page's registry row and the provider's
+    display name: those of one layout, or all pages of enabled providers."""
     reg = read_table(spark, root, "page_registry").filter(~F.col("info_only"))
-    if layout is not None:
+    providers = read_table(spark, root, "provider_registry")
+    if layout is None:
+        providers = providers.filter(F.col("enabled"))
+    else:
         reg = reg.filter(F.col("layout") == layout)
-    providers = read_table(spark, root, "provider_registry").filter(F.col("enabled")).select(
-        "provider_id", "provider_name"
-    )
+    providers = providers.select("provider_id", "provider_name")
     return (
         _ok_pages(spark, root)
         .join(reg.select("page_key", "default_network", "layout"), "page_key")
-        .join(providers, "provider_id")
+        .join(providers, "provider_id", "inner" if layout is None else "left")
         .select("capture_id", "run_id", "page_key", "provider_id", "url", "html", "default_network", "layout",
                 "provider_name")
     )
@@ -164,7 +165,7 @@ def derive_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_data_caps(spark: SparkSession, root: str) -> DataFrame:
-    """Data allowances mentioned in plan text of captured offer pages.
+    """Data allowances mentioned in the plan text of detail pages.
 
     Plan text is the text of headings, paragraphs, spans, list items and
     plan-name attributes; rows are those that mention a cap ('N GB DATA',
@@ -172,8 +173,7 @@ def parse_data_caps(spark: SparkSession, root: str) -> DataFrame:
     """
     from offerlens.functions.caps import data_cap, data_cap_gb
 
-    pages = _layout_pages(spark, root)
-    els = elements.html_elements(pages)
+    els = _ok_elements(spark, root, "detail_pages")
     text = F.coalesce(elements.attr("data-plan-name"), F.col("block_text"))
     plan_text = els.filter(
         F.col("tag").isin("h1", "h2", "h3", "h4", "h5", "h6", "p", "span", "li", "small")
@@ -183,8 +183,8 @@ def parse_data_caps(spark: SparkSession, root: str) -> DataFrame:
     return caps.withColumn("data_cap_gb", data_cap_gb(F.col("data_cap")))
 
 
-def _ok_elements(spark: SparkSession, root: str) -> DataFrame:
-    return elements.html_elements(_ok_pages(spark, root).select("capture_id", "html"))
+def _ok_elements(spark: SparkSession, root: str, table: str = "captured_pages") -> DataFrame:
+    return elements.html_elements(_ok_pages(spark, root, table).select("capture_id", "html"))
 
 
 def _plan_heading() -> "F.Column":
@@ -229,30 +229,33 @@ def extract_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of each page's first HTML table as header-to-cell maps."""
+    """Rows of each detail page's first HTML table as header-to-cell maps."""
     from offerlens.operators.selection import extract_tables as tables
 
-    return tables(_ok_elements(spark, root))
+    return tables(_ok_elements(spark, root, "detail_pages"))
 
 
 def _next_link() -> "F.Column":
-    rel = F.coalesce(F.lower(elements.attr("rel")) == "next", F.lit(False))
-    label = F.coalesce(F.lower(elements.attr("aria-label")).startswith("next"), F.lit(False))
-    return (F.col("tag") == "a") & (rel | label | elements.class_contains("next"))
+    """Links to the next page by ``rel``, class or label; 'Next steps' and the like are other links."""
+    named = lambda text, pattern: F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
+    return (F.col("tag") == "a") & (
+        named(elements.attr("rel"), r"(^|\s)next(\s|$)")
+        | named(elements.attr("class"), r"(^|\s)(next|next-page|page-next|pagination-next|pagination__next)(\s|$)")
+        | named(elements.attr("aria-label"), r"^\s*next( page)?\s*$")
+        | named(F.col("text"), r"^\s*next( page)?\s*[›»→>]*\s*$")
+    )
 
 
 def follow_pagination(spark: SparkSession, root: str) -> DataFrame:
-    """Next-page chains from every captured offer page, capped by its registered
-    ``max_pages``; step 0 is the seed itself."""
+    """Next-page chains of detail pages from every registered page URL, capped by its
+    ``max_pages``; step 0 is the registered page itself."""
     from offerlens.operators.selection import follow_pagination as follow
 
-    ok = _ok_pages(spark, root)
-    reg = read_table(spark, root, "page_registry").filter(~F.col("info_only")).select(
-        "page_key", F.col("max_pages").alias("cap")
-    )
-    seeds = ok.join(reg, "page_key").select("capture_id", "cap")
+    ok = _ok_pages(spark, root, "detail_pages")
+    reg = read_table(spark, root, "page_registry").groupBy("url").agg(F.max("max_pages").alias("cap"))
+    seeds = ok.join(reg, "url").select("capture_id", "cap")
     cap = reg.agg(F.max("cap")).first()[0] or 1
-    return follow(ok.select("capture_id", "run_id", "url"), _ok_elements(spark, root), seeds, _next_link(), int(cap))
+    return follow(ok.select("capture_id", "run_id", "url"), _ok_elements(spark, root, "detail_pages"), seeds, _next_link(), int(cap))
 
 
 def select_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -301,12 +304,11 @@ def heading_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def script_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    """API URLs in the first ten scripts linked from each page, reading each
-    script's body from the captures (a script captured as a page of its own)."""
+    """API URLs in the captured bodies of the first ten scripts linked from each page."""
     from offerlens.operators import census
 
     ok = _ok_pages(spark, root)
-    assets = _pages(spark, root).filter(F.col("status") == 200).select("url", F.col("html").alias("body"))
+    assets = read_table(spark, root, "script_assets").filter(F.col("status") == 200).select("url", "body")
     return census.script_endpoints(_ok_elements(spark, root), ok.select("capture_id", "url"), assets)
 
 

@@ -19,6 +19,8 @@ TABLES = (
     "captured_pages",
     "api_payloads",
     "endpoint_probes",
+    "detail_pages",
+    "script_assets",
 )
 
 

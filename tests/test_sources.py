@@ -112,3 +112,13 @@ def test_runs_merged_one_after_the_other_add_up(spark, root, tmp_path):
     published = current.publish_current_table(spark, root, run_id=3).collect()
     long_names = [r for r in published if len(r.plan_name) == 255]
     assert len(published) == 4 and len(long_names) == 1 and len(long_names[0].source_url) == 5000
+
+
+def test_last_cell_of_a_repeated_header_counts(spark):
+    from offerlens.operators.elements import html_elements
+    from offerlens.operators.selection import extract_tables
+
+    html = ("<table><thead><tr><th>a</th><th>b</th><th>a</th></tr></thead><tbody><tr><td>1</td><td>2</td><td>3</td><td>4</td></tr>"
+            "<tr><td> </td></tr></tbody></table>")
+    pages = spark.createDataFrame([(1, html)], "capture_id long, html string")
+    assert [r.row for r in extract_tables(html_elements(pages)).collect()] == [{"a": "3", "b": "2", "col_3": "4"}]
