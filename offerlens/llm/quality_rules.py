@@ -1,8 +1,8 @@
 """Quality rules: word, line and repetition counts, and how well public tokenizers fit a text.
 
-A tokenizer's fertility tells prose from junk. Ordinary text of a language has
-a narrow range of characters per token; symbol litter and capitals fall below
-it. Text of few different words has a low entropy of tokens, and text in an
+A tokenizer's fertility tells prose from junk. Ordinary text has two to six
+characters per token, depending on its language and on how common its words are;
+symbol litter and capitals fall below that, rows of one repeated sign lie above. Text of few different words has a low entropy of tokens, and text in an
 encoding or script that the vocabulary lacks falls back to single bytes.
 
 Results for odd input: a null text counts as empty and has no words; texts of
@@ -26,8 +26,9 @@ REPEAT_WINDOW = 8
 #: Percent of words that may lie in repeated windows.
 MOST_REPEATED = 30
 SYMBOLS = texts.byte_table(lambda b: b in b"#*$%&|<>")
-#: Characters per token of ordinary prose, by language; "" holds for all others.
-BANDS = {"de": (1.95, 2.55), "en": (1.90, 2.50), "es": (1.72, 2.25), "fr": (1.74, 2.30), "": (1.00, 8.00)}
+#: Characters per token of ordinary prose, by language; "" holds for all others. Plain
+#: sentences of common words have up to twice as many as texts of rare words.
+BANDS = {"de": (1.70, 8.00), "en": (1.70, 8.00), "es": (1.60, 8.00), "fr": (1.60, 8.00), "": (1.00, 8.00)}
 #: Largest share of tokens that are single bytes.
 MOST_BYTES = 0.10
 #: Smallest entropy in bits of the tokens of a long text, and how it falls with the root of their number.
