@@ -5,7 +5,7 @@ text blocks between them. Tokens with equal numbers of occurrences in every page
 form an equivalence class. A class that occurs in all pages is part of
 the template; classes nest as their tags do, and the text between their
 tokens lies in slots. Text that is a template token itself is the same on every page
-and no content. Slots of menus, headers, footers, adverts, forms and the like are
+and no content, inside an article too. Slots of menus, headers, footers, adverts, forms and the like are
 told by the names in their path; what remains is the main text.
 
 Occurrence vectors are compared by a hash that adds up page by page, so a host of any size
@@ -16,8 +16,10 @@ A null or empty page has an empty text; repeated rows each get a result.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +46,7 @@ AROUND_NAMES = re.compile(
     r"newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 SPACE = re.compile(r"\s+")
 
 
@@ -96,16 +99,19 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
     return found
 
 
-def main_text(page: str, template: frozenset[str]) -> str:
-    """The text of the page's slots, without what the template holds itself."""
-    found = blocks(page)
-    article = any(re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", path) and not around for path, text, around in found if text)
-    kept = []
-    for path, text, around in found:
-        inside = re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", path)
-        if text and not around and (inside or not article and f"{path}\t{text}" not in template):
-            kept.append(text)
-    return "\n\n".join(kept)
+def token(path: str, text: str) -> int:
+    """A 64-bit number for a tag or text at its place, the same in every process."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\t{text}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str, template: frozenset[int]) -> str:
+    """The text of the page's slots, without what the template holds itself.
+
+    If slots inside an article have text, they are the main ones.
+    """
+    slots = [(bool(ARTICLE.search(path)), text) for path, text, around in blocks(page) if text and not around and not (template and token(path, text) in template)]
+    article = any(inside for inside, _ in slots)
+    return "\n\n".join(text for inside, text in slots if inside or not article)
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -113,28 +119,32 @@ def templates(pages: DataFrame) -> DataFrame:
 
     def run(batches):
         for part in texts.slices(batches, "html"):
-            page, host, token, n = [], [], [], []
+            page, host, tokens, root, n = [], [], [], [], []
             for key, name, source in zip(*(part[x].to_pylist() for x in ("page", "host", "html"))):
-                counts: dict[str, int] = {}
-                for path, text, around in blocks(source or ""):
-                    # Text inside an article is content however often it occurs.
-                    if not text or not around and not re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", path):
-                        token_ = f"{path}\t{text}"
-                        counts[token_] = counts.get(token_, 0) + 1
+                counts = Counter((path, text) for path, text, around in blocks(source or "") if not text or not around)
                 page += [key] * len(counts)
                 host += [name] * len(counts)
-                token += counts
+                tokens += [token(*x) for x in counts]
+                root += [path.startswith(("html", "body")) for path, _ in counts]
                 n += counts.values()
-            yield pa.RecordBatch.from_arrays([pa.array(page, pa.int64()), pa.array(host, pa.string()), pa.array(token, pa.string()), pa.array(n, pa.int64())], ["page", "host", "token", "n"])
-
-    tokens = pages.mapInArrow(run, "page long, host string, token string, n long")
-    classes = tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
-    whole = classes.where("token like 'html%' or token like 'body%'").groupBy("host").agg(F.max("pages").alias("all"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(page, pa.int64()), pa.array(host, pa.string()), pa.array(tokens, pa.int64()), pa.array(root, pa.bool_()), pa.array(n, pa.int64())],
+                ["page", "host", "token", "root", "n"],
+            )
+
+    tokens = pages.mapInArrow(run, "page long, host string, token long, root boolean, n long")
+    classes = stored(
+        tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.max("root").alias("root")),
+        "page-tokens",
+    )
+    whole = classes.groupBy("host").agg(F.max(F.when(F.col("root"), F.col("pages"))).alias("all"), F.count("*").alias("tokens"))
     # Tokens of one vector are one class; it is part of the template if it occurs in every page.
-    valid = classes.join(whole, "host").where((F.col("pages") == F.col("all")) & (F.col("all") >= LEAST_PAGES))
-    return valid.groupBy("host", "vector").agg(F.collect_set("token").alias("class")).groupBy("host").agg(
+    valid = classes.where(F.col("pages") >= LEAST_PAGES).join(whole, "host").where(F.col("pages") == F.col("all"))
+    found = valid.groupBy("host", "vector", "tokens").agg(F.collect_set("token").alias("class")).groupBy("host", "tokens").agg(
         F.flatten(F.collect_list("class")).alias("template")
     )
+    # Where pages are copies of one page, nothing tells its text from a template.
+    return found.where(F.col("tokens") - F.size("template") >= LEAST_PAGES).select("host", "template")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

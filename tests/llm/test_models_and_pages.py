@@ -127,6 +127,16 @@ def test_page_text(spark):
     assert [found[x] for x in (200, 201, 202, 203, None)] == ["", "", "plain text", "cut off", "a\n\nb"]
 
 
+def test_repeated_notice_inside_an_article(spark):
+    page = "<html><body><article><h1>Head {n}</h1><div class='k7'>Call us <b>today</b></div><p>Text {n}</p></article><footer>{m}</footer></body></html>"
+    pages = [(n, "http://a.example/x", page.format(n=n, m=n)) for n in range(10)]
+    pages += [(100 + n, "http://copies.example/x", page.format(n=1, m=n)) for n in range(10)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for n in range(10):
+        assert found[n] == f"Head {n}\n\nText {n}"
+        assert found[100 + n] == "Head 1\n\nCall us today\n\nText 1"
+
+
 def test_address_rules(spark, sf_mid):
     odd = [None, "", "no scheme", "http://", "HTTP://A.Example.ORG/en/12?x=/y", "x://example.org", "a://b://c.com/de/1", "http://org/", "http://xorg/", "http://é.com/fr/\n2#q"]
     pages = spark.read.parquet(f"{sf_mid}/pages.parquet").select("page_id", "url")
