@@ -36,6 +36,18 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return texts.span_hashes(lower, starts, ends), rows, starts, ends, at
 
 
+def stretches(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """The bytes from the first to the last word of each run of hit words."""
+    step = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+    return [(int(starts[x]), int(ends[y - 1])) for x, y in zip(step[::2], step[1::2])]
+
+
+def cut_out(text: str, cuts: list[tuple[int, int]]) -> str:
+    """``text`` without the given bytes."""
+    raw = text.encode()
+    return "\n".join(raw[a:b].decode() for a, b in zip([0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(raw)]))
+
+
 class Automaton:
     """A generalised suffix automaton over word numbers."""
 
@@ -142,9 +154,7 @@ class Automaton:
                             items.setdefault(int(np.searchsorted(rows, i, "right")) - 1, set()).update(names)
         out = []
         for row, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
-            step = np.flatnonzero(np.diff(np.concatenate([[False], hit[a:b], [False]]).astype(np.int8)))
-            cut = [(int(starts[a + x] - at[row]), int(ends[a + y - 1] - at[row])) for x, y in zip(step[::2], step[1::2])]
-            out.append((hit[a:b], cut, items.get(row, set())))
+            out.append((hit[a:b], stretches(hit[a:b], starts[a:b] - at[row], ends[a:b] - at[row]), items.get(row, set())))
         return out
 
 
@@ -204,27 +214,67 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     A document with more than ``most`` of its words in such passages is left out.
     """
-    for _, items in item_blocks(benchmark):
-
-        def run(batches, items=items):
-            automaton = Automaton(items, window)
+    blocks, items = next(iter(item_blocks(benchmark)))
+    if blocks > 1:
+        return _without_blocks(docs, benchmark, window, most)
+
+    def run(batches):
+        automaton = Automaton(items, window)
+        for part in texts.slices(batches):
+            i = part.schema.get_field_index("text")
+            column, keep = part["text"], np.ones(len(part), bool)
+            found = automaton.search(column)
+            changed = {row for row, (hit, *_) in enumerate(found) if hit.any()}
+            if changed:
+                new = column.to_pylist()
+                for row in changed:
+                    hit, cuts, _ = found[row]
+                    keep[row] = hit.mean() <= most
+                    while cuts:  # what a cut brings together may match again
+                        new[row] = cut_out(new[row], cuts)
+                        ((_, cuts, _),) = automaton.search(pa.array([new[row]]))
+                part = part.set_column(i, part.schema.field(i), pa.array(new, part.schema.field(i).type))
+            yield part.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _without_blocks(docs: DataFrame, benchmark: DataFrame, window: int, most: float) -> DataFrame:
+    """The same for items in several blocks: all of them mark words of the unchanged text before anything is judged or cut."""
+    marks = "marks" + "_" * max(map(len, docs.columns))  # no column of ``docs`` has this name
+    clean = None
+    while True:
+        state = docs.withColumn(marks, F.lit(None).cast("binary"))
+        for _, items in item_blocks(benchmark):
+
+            def mark(batches, items=items):
+                automaton = Automaton(items, window)
+                for part in texts.slices(batches):
+                    new = []
+                    for (hit, *_), old in zip(automaton.search(part["text"]), part[marks].to_pylist()):
+                        if old is not None:
+                            hit = hit | np.unpackbits(np.frombuffer(old, np.uint8), count=len(hit)).astype(bool)
+                        new.append(np.packbits(hit).tobytes() if hit.any() else None)
+                    i = part.schema.get_field_index(marks)
+                    yield part.set_column(i, part.schema.field(i), pa.array(new, part.schema.field(i).type))
+
+            state = stored(state.mapInArrow(mark, state.schema), "benchmark-marks")
+
+        def cut(batches, most=most):
             for part in texts.slices(batches):
                 i = part.schema.get_field_index("text")
-                column, keep = part["text"], np.ones(len(part), bool)
-                found = automaton.search(column)
-                changed = {row for row, (hit, *_) in enumerate(found) if hit.any()}
-                if changed:
-                    new = column.to_pylist()
-                    for row in changed:
-                        hit, cuts, _ = found[row]
-                        keep[row] = hit.mean() <= most
-                        while cuts:  # what a cut brings together may match again
-                            raw = new[row].encode()
-                            ends = [0, *(b for _, b in cuts)]
-                            new[row] = "\n".join(raw[a:b].decode() for a, b in zip(ends, [*(a for a, _ in cuts), len(raw)]))
-                            ((_, cuts, _),) = automaton.search(pa.array([new[row]]))
-                    part = part.set_column(i, part.schema.field(i), pa.array(new, part.schema.field(i).type))
-                yield part.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+                new, keep = part["text"].to_pylist(), []
+                _, rows, starts, ends, at = hashed_words(part["text"])
+                for row, (a, b, old) in enumerate(zip(rows[:-1], rows[1:], part[marks].to_pylist())):
+                    hit = np.unpackbits(np.frombuffer(old, np.uint8), count=b - a).astype(bool)
+                    keep.append(bool(hit.mean() <= most))
+                    new[row] = cut_out(new[row], stretches(hit, starts[a:b] - at[row], ends[a:b] - at[row]))
+                part = part.set_column(i, part.schema.field(i), pa.array(new, part.schema.field(i).type))
+                yield part.drop_columns([marks]).filter(pa.array(keep))
+
+        unmarked = state.where(F.col(marks).isNull()).drop(marks)
+        clean = clean.unionAll(unmarked) if clean else unmarked
+        # What a cut brings together may match again; the share is that of the original text.
+        docs, most = stored(state.where(F.col(marks).isNotNull()).mapInArrow(cut, docs.schema), "benchmark-cuts"), 1.0
+        if docs.isEmpty():
+            return clean
