@@ -4,8 +4,9 @@ A small network sees the ``REACH`` words before and after a position, but not th
 word itself, and predicts that word. A document's score is the sum of the
 log-probabilities of all its words, each given both sides.
 
-The vocabulary holds the most frequent words of the whole corpus; rarer ones share
-buckets. All documents take part in training: each task trains the network on its
+The network's vocabulary holds the most frequent words of the whole corpus; rarer ones share
+buckets. A rare word's probability is that of its bucket times the word's share of the
+bucket, from the counts of all words of the corpus. All documents take part in training: each task trains the network on its
 own rows, at every ``MASKED``-th position, and the results are averaged.
 
 A null or empty text has no words and a score of 0. Repeated rows each get a score.
@@ -30,6 +31,10 @@ REACH, WIDTH = 2, 24
 MASKED, ROUNDS, BATCH, RATE = 8, 2, 1024, 0.1
 #: Words counted in a task before the counts are passed on.
 HELD = 1 << 21
+#: Words whose counts every task holds; those of rarer words are joined.
+COUNTED = 1 << 20
+#: Added to the count of each word, and the count of all words that the corpus lacks.
+UNSEEN = 0.5
 
 SHAPES = {
     "seen": (2 * REACH, VOCABULARY, WIDTH), "shift": (WIDTH,), "group": (WIDTH, GROUPS), "group_shift": (GROUPS,),
@@ -44,8 +49,8 @@ def hashed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return texts.span_hashes(data, starts, ends), rows
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the corpus's most frequent words, the most frequent first."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """The hash of each word of the corpus and how often it occurs."""
 
     def run(batches):
         held, size = [], 0
@@ -64,14 +69,38 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
         if size:
             yield emit()
 
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1 - RARE).toArrow()
-    return top["word"].to_numpy().view(np.uint64)
+    return stored(docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def bucket_shares(counts: DataFrame, top: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Words in order with the logarithms of their counts, those of each bucket's total, and the least count among the words.
+
+    ``top`` are the words that are in no bucket.
+    """
+    sizes = counts.groupBy(F.shiftrightunsigned("word", 58).alias("bucket"), F.length(F.bin("n")).alias("bits")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("words")
+    ).collect()
+    bucket = (top["word"].to_numpy().view(np.uint64) >> np.uint64(58)).astype(np.int64)
+    total = -np.bincount(bucket, top["n"].to_numpy() + UNSEEN, RARE) + UNSEEN
+    for x in sizes:
+        total[x["bucket"]] += x["n"] + UNSEEN * x["words"]
+    bits = max((x["bits"] for x in sizes), default=1)
+    while bits > 1 and sum(x["words"] for x in sizes if x["bits"] >= bits - 1) <= COUNTED:
+        bits -= 1
+    held = counts.where(F.col("n") >= 1 << bits - 1).toArrow()
+    words = held["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.log(held["n"].to_numpy()[order] + UNSEEN).astype(np.float32), np.log(total), 1 << bits - 1
 
 
 def numbered(column: pa.Array, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's number, the numbers around it, and each row's range of words. ``words`` are in order."""
     hashes, rows = hashed(column)
+    return *placed(hashes, rows, words, numbers), rows
+
+
+def placed(hashes: np.ndarray, rows: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of hashed words, and the numbers around them."""
     ids = (VOCABULARY - RARE + (hashes >> np.uint64(58)).astype(np.int64)).astype(np.int64)
     if len(words):
         near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
@@ -80,8 +109,7 @@ def numbered(column: pa.Array, words: np.ndarray, numbers: np.ndarray) -> tuple[
     place = np.arange(len(ids)) + REACH * (texts.row_of(rows) + 1)
     wide = np.zeros(len(ids) + REACH * (len(rows) + 1), np.int64)
     wide[place] = ids
-    around = np.stack([wide[place + k] for k in range(-REACH, REACH + 1) if k])
-    return ids, around, rows
+    return ids, np.stack([wide[place + k] for k in range(-REACH, REACH + 1) if k])
 
 
 def hidden(net: dict[str, np.ndarray], around: np.ndarray) -> np.ndarray:
@@ -186,18 +214,36 @@ def train(docs: DataFrame, words: np.ndarray, numbers: np.ndarray) -> np.ndarray
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): words, summed and mean log-probability."""
-    top = frequent_words(docs)
-    order = np.argsort(top)
-    words, numbers = top[order], order + 1
+    counts = word_counts(docs)
+    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1 - RARE).toArrow()
+    words = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    words, numbers = words[order], order + 1
+    held, shares, totals, least = bucket_shares(counts, top)
     values = train(docs, words, numbers)
 
     def run(batches):
         net = shaped(values)
         for part in texts.slices(batches):
-            ids, around, rows = numbered(part["text"], words, numbers)
-            total, n = texts.row_sums(log_chances(net, ids, around), rows), np.diff(rows)
-            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "n_words": n, "log_probability": total, "mean_log_probability": total / np.maximum(1, n)})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_words long, log_probability double, mean_log_probability double"
+            hashes, rows = hashed(part["text"])
+            ids, around = placed(hashes, rows, words, numbers)
+            chances = log_chances(net, ids, around)
+            rare = np.flatnonzero(ids >= VOCABULARY - RARE)
+            chances[rare] -= totals[ids[rare] - (VOCABULARY - RARE)]
+            if len(held):
+                near = np.minimum(np.searchsorted(held, hashes[rare]), len(held) - 1)
+                there = held[near] == hashes[rare]
+                chances[rare[there]] += shares[near[there]]
+                rare = rare[~there]
+            others = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, rows), pa.int32()), pa.array(hashes[rare].view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "n_words": np.diff(rows), "log_probability": texts.row_sums(chances, rows), "others": others})
+
+    scores = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_words long, log_probability double, others array<long>"
     )
+    if least > 1:
+        scores = stored(scores.withColumn("row", F.monotonically_increasing_id()), "word-scores")
+        rarest = scores.select("row", F.explode("others").alias("word")).join(counts.where(F.col("n") < least), "word")
+        added = rarest.groupBy("row").agg(F.sum(F.log(F.col("n") + UNSEEN)).alias("added"))
+        scores = scores.join(added, "row", "left").withColumn("log_probability", F.col("log_probability") + F.coalesce("added", F.lit(0.0)))
+    return scores.select("doc_id", "n_words", "log_probability", (F.col("log_probability") / F.greatest("n_words", F.lit(1))).alias("mean_log_probability"))

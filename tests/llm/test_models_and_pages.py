@@ -104,6 +104,24 @@ def test_shuffled_text_is_less_likely(spark):
     assert sum(scores[i] > scores[10_000 + i] for i in range(50)) >= 48
 
 
+def test_rare_words_have_chances_of_their_own(spark, monkeypatch):
+    chance = random.Random(3)
+    letters = lambda n: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    common, rare = [letters(4) for _ in range(1000)], [letters(6) for _ in range(1500)]
+    text = lambda: " ".join(chance.choice(common if k % 2 else rare) for k in range(300))
+    rows = [(1 + i, text()) for i in range(300)]
+    # Made-up gibberish: each rare word is replaced by a string that occurs nowhere else.
+    rows += [(1000 + i, " ".join(letters(9) if k % 2 == 0 else w for k, w in enumerate(text.split()))) for i, text in rows[:20]]
+    docs = spark.createDataFrame(rows + rows[:1] + [(None, None)], "doc_id long, text string")
+    scores = lambda: sorted((r.doc_id or -1, r.n_words, round(r.mean_log_probability, 4)) for r in masked_lm.pseudo_likelihood(docs).collect())
+    found = scores()
+    mean = {doc: x for doc, _, x in found}
+    assert all(mean[i] > mean[1000 + i] + 1 for i in range(1, 21))
+    monkeypatch.setattr(masked_lm, "COUNTED", 1100)
+    joined = scores()
+    assert [x[:2] for x in joined] == [x[:2] for x in found] and all(abs(a[2] - b[2]) < 1e-3 for a, b in zip(joined, found))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><script>var a = "</p><p>no";</script></head><body>
 <header class="site-header"><h2>Site</h2></header><nav><a href="/">Home {n}</a></nav><div class="cookie-notice">We use {n} cookies</div>
 {open}<h1>Head &amp; {n}</h1><p>First <b>bold</b>
