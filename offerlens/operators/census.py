@@ -81,13 +81,10 @@ def markup_census(elements: DataFrame, keywords=CLASS_KEYWORDS, top_classes: int
     testids = elements.filter(has_attr("data-testid")).select(
         F.lit("testid").alias("kind"), attr("data-testid").alias("signature"), F.lit(None).cast("string").alias("keyword")
     ).groupBy("kind", "signature", "keyword").agg(F.count(F.lit(1)).alias("count"))
-    both = classes.unionByName(testids)
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.col("count").desc(), F.col("signature")))
-    ranked = both.withColumn("rank", rank)
-    return ranked.filter(
-        ((F.col("kind") == "class") & (F.col("rank") <= top_classes))
-        | ((F.col("kind") == "testid") & (F.col("rank") <= top_testids))
-    )
+    # Every partition passes on its own top rows only, so the window sees few.
+    order = F.col("count").desc(), F.col("signature")
+    top = classes.orderBy(*order).limit(top_classes).unionByName(testids.orderBy(*order).limit(top_testids))
+    return top.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order)))
 
 
 # Words that mark plan data inside an inline script, in the order they are tried.
