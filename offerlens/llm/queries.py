@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.llm.collocations import collocations
 from offerlens.llm.decontaminate import contamination_report
+from offerlens.llm.line_dedup import line_report
 from offerlens.llm.masked_lm import pseudo_likelihood
 from offerlens.llm.near_duplicates import near_duplicates
 from offerlens.llm.packing import packing_report
@@ -13,6 +15,7 @@ from offerlens.llm.quality_classifier import quality_scores
 from offerlens.llm.quality_rules import quality_report
 from offerlens.llm.repeated_spans import repeat_report
 from offerlens.llm.secret_scan import secret_report
+from offerlens.llm.token_alignment import alignment_report
 from offerlens.llm.url_filter import url_verdicts
 from offerlens.sources.tables import read_table
 
@@ -65,3 +68,18 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     return quality_report(read_table(spark, root, "documents"))
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines that later documents hold as well."""
+    return line_report(read_table(spark, root, "documents"))
+
+
+def token_groups(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment_report(read_table(spark, root, "documents"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(read_table(spark, root, "documents"))
