@@ -53,9 +53,14 @@ def _dropped(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """For each document with lines to drop, their places."""
     total = shared.agg(F.sum("docs")).first()[0] or 0
     is_frequent = F.col("docs") * BROADCAST_KEYS > total
-    frequent = F.broadcast(shared.where(is_frequent))
-    others = lines.join(frequent, KEY, "left_anti").join(shared.where(~is_frequent), KEY)
-    return lines.join(frequent, KEY).unionByName(others).where("doc <> keeper").groupBy("doc", "body").agg(
+    frequent = shared.where(is_frequent).select(*KEY, F.col("keeper").alias("known"))
+    found = lines.join(F.broadcast(frequent), KEY, "left")
+    # A line with a known keeper meets nothing in the second join, and its document says which task it goes to.
+    rest = shared.where(~is_frequent).select(*(F.col(c).alias(f"other_{c}") for c in KEY), "keeper")
+    settled = F.col("known").isNotNull()
+    same = [F.when(settled, F.col("doc")).otherwise(F.col("high")) == F.col("other_high"),
+            F.when(settled, F.col("place")).otherwise(F.col("low")) == F.col("other_low")]
+    return found.join(rest, same, "left").where(F.coalesce("known", "keeper") != F.col("doc")).groupBy("doc", "body").agg(
         F.collect_set("place").alias("dropped"))
 
 
