@@ -26,6 +26,8 @@ from offerlens.llm import texts, tokenizers
 from offerlens.session import stored
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: Bytes of text that are aligned at a time, entries of a matrix that are multiplied and parts that are encoded at a time.
+SLICE, BLOCK, ENCODED = 1 << 18, 1 << 18, 2048
 #: Stands for a part of a text that its tokens don't spell out.
 UNSPELLED = -1
 LINK_SCHEMA = "doc_id long, a_place long, b_place long, a_id int, b_id int, shared long"
@@ -46,16 +48,24 @@ class Incidence:
     def times(self, other: Incidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, columns and values of the product's entries, row by row.
 
-        Each entry of a row here adds a whole row of ``other`` to the row of the product.
+        Each entry of a row here adds a whole row of ``other`` to the row of the product. Some
+        rows are worked on at a time, so that memory depends on the result and not on the entries added up.
         """
-        size = np.diff(other.at)[self.columns]
+        cuts = np.unique(np.append(np.searchsorted(self.at, np.arange(0, self.at[-1], BLOCK)), len(self.at) - 1))
+        blocks = [self._rows_times(a, b, other) for a, b in zip(cuts, cuts[1:])]
+        return tuple(np.concatenate(x) for x in zip(*blocks)) if blocks else (np.zeros(0, np.int64),) * 3
+
+    def _rows_times(self, first: int, last: int, other: Incidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        columns = self.columns[self.at[first] : self.at[last]]
+        size = np.diff(other.at)[columns]
         before = np.append(0, np.cumsum(size))
-        columns = other.columns[np.repeat(other.at[self.columns] - before[:-1], size) + np.arange(before[-1])]
-        place = np.repeat(texts.row_of(self.at), size) * other.width + columns
+        added = other.columns[np.repeat(other.at[columns] - before[:-1], size) + np.arange(before[-1])]
+        place = np.repeat(texts.row_of(self.at[first : last + 1]), size) * other.width + added
         if (np.diff(place) < 0).any():
             place.sort()
-        first = np.flatnonzero(np.append(True, np.diff(place) != 0)[: len(place)])
-        return *np.divmod(place[first], max(1, other.width)), np.diff(np.append(first, len(place)))
+        start = np.flatnonzero(np.append(True, np.diff(place) != 0)[: len(place)])
+        rows, columns = np.divmod(place[start], max(1, other.width))
+        return rows + first, columns, np.diff(np.append(start, len(place)))
 
 
 @functools.cache
@@ -75,11 +85,12 @@ class Tokens:
     def __init__(self, spelling: list[bytes], encode):
         self.spelling, self.encode = spelling, encode
         self.size = np.array([*map(len, spelling), 0])
-        self.known = texts.Vocabulary(self._ids)
+        self.known = texts.Vocabulary(self._ids, limit=200_000)
 
     def _ids(self, parts: list[str]) -> list:
         spelled = lambda ids: b"".join(self.spelling[i] for i in ids)
-        return [ids if spelled(ids) == part.encode() else [UNSPELLED] for part, ids in zip(parts, self.encode(parts))]
+        found = (x for i in range(0, len(parts), ENCODED) for x in self.encode(parts[i : i + ENCODED]))
+        return [ids if spelled(ids) == part.encode() else [UNSPELLED] for part, ids in zip(parts, found)]
 
 
 def byte_level(path: str) -> Tokens:
@@ -213,7 +224,7 @@ def token_links(docs: DataFrame, kind: str = "overlaps", tokenizer_dir: str | No
     """
 
     def run(batches):
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, limit=SLICE):
             found = Aligned(part["text"], tokenizers.folder(tokenizer_dir))
             a, b, shared = getattr(found, kind)()
             row = np.searchsorted(found.rows[0], a, "right") - 1
@@ -231,7 +242,7 @@ def _aligned_documents(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     """Token and group counts, the groups' digest and the id pairs of the links of each document."""
 
     def run(batches):
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, limit=SLICE):
             found = Aligned(part["text"], tokenizers.folder(tokenizer_dir))
             a, b, _ = found.ending_together()
             pairs = found.ids[0][a].astype(np.int64) << 32 | found.ids[1][b]
