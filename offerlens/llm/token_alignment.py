@@ -28,6 +28,8 @@ from offerlens.session import stored
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text that are aligned at a time, entries of a matrix that are multiplied and parts that are encoded at a time.
 SLICE, BLOCK, ENCODED = 1 << 18, 1 << 18, 2048
+#: Documents whose links are looked up at a time.
+ROWS = 256
 #: Stands for a part of a text that its tokens don't spell out.
 UNSPELLED = -1
 LINK_SCHEMA = "doc_id long, a_place long, b_place long, a_id int, b_id int, shared long"
@@ -85,7 +87,7 @@ class Tokens:
     def __init__(self, spelling: list[bytes], encode):
         self.spelling, self.encode = spelling, encode
         self.size = np.array([*map(len, spelling), 0])
-        self.known = texts.Vocabulary(self._ids, limit=200_000)
+        self.known = texts.Vocabulary(self._ids, limit=100_000)
 
     def _ids(self, parts: list[str]) -> list:
         spelled = lambda ids: b"".join(self.spelling[i] for i in ids)
@@ -274,11 +276,11 @@ def alignment_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     def run(batches):
         pairs, count, best = known.value
-        for part in batches:
+        for part in (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS)):
             links = part["pairs"]
-            at = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False)))
+            n_links = pc.list_value_length(links).to_numpy(zero_copy_only=False).astype(np.int64)
             place = np.searchsorted(pairs, links.flatten().to_numpy())
-            sums = [texts.row_sums(x, at) for x in (np.ones(len(place), np.int64), best[place], count[place])]
+            sums = [n_links, *(texts.row_sums(x[place], np.append(0, np.cumsum(n_links))) for x in (best, count))]
             columns = [part[c] for c in ("doc_id", "n_a", "n_b", "n_groups")]
             yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, sums), part["groups_sha256"]], REPORT_NAMES)
 
