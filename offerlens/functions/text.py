@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four ASCII information separators (0x1C-0x1F).
@@ -30,5 +35,16 @@ def to_double(s: Column) -> Column:
     return s.try_cast("double")
 
 
+def written_number(s: Column) -> Column:
+    """The number that a text spells out in digits; words such as "NaN" and suffixed literals such as "50d" are none."""
+    return F.when(s.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.trim(s).try_cast("double"))
+
+
 def to_long(s: Column) -> Column:
     return s.try_cast("bigint")
+
+
+@pandas_udf(StringType())
+def unescaped(text: pd.Series) -> pd.Series:
+    """Character references such as ``&amp;`` as the characters they stand for (Arrow-batched)."""
+    return text.map(html.unescape, na_action="ignore")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.shipping import ship_package
-from offerlens.functions.text import strip_ws
+from offerlens.functions.text import strip_ws, unescaped
 from offerlens.operators.links import ABSOLUTE, resolve_url
 
-TITLE = r"(?is)<title[^>]*>(.*?)(?:</title|$)"
+#: Title elements, and what may hold text that only looks like one.
+TITLE = r"(?is)<title\b[^>]*>(.*?)(?:</title|$)"
+TITLE_OR_OPAQUE = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1|$)|" + TITLE.removeprefix("(?is)")
 CHALLENGE_TITLE = "Just a moment"
 CHALLENGE_MARKER = "challenge-platform"
 CHALLENGE_WINDOW = 5000
@@ -17,7 +19,7 @@ TOO_SMALL = 500
 
 # Endpoint pattern families, in priority order: (family, pattern, groups).
 ENDPOINT_FAMILIES = (
-    ("api", r"""["'](/api/[^"']+)|["'](https?://[^"']*/api/[^"']+)""", (1, 2)),
+    ("api", r"""["'](/api/[^"']*)|["'](https?://[^"']*/api/[^"']*)""", (1, 2)),
     ("fetch", r"""fetch\(["']([^"']+)["']\)""", (1,)),
     ("axios", r"""axios\.(?:get|post)\(\s*["']([^"']+)["']""", (1,)),
     ("graphql", r"""["'](/graphql[^"']*)["']""", (1,)),
@@ -29,10 +31,14 @@ SPEED_TOKEN = r"(?i)\d+\s*mbps"
 
 
 def capture_health(pages: DataFrame) -> DataFrame:
-    """Title, length, challenge, usable and too-small flags per captured page."""
+    """Title, length, challenge, usable and too-small flags per captured page.
+
+    Titles inside comments, scripts and styles don't count.
+    """
+    ship_package()
     html = F.coalesce(F.col("html"), F.lit(""))
-    raw_title = F.when(html.rlike(TITLE), F.regexp_extract(html, TITLE, 1))
-    title = F.coalesce(strip_ws(raw_title), F.lit("N/A"))
+    found = F.filter(F.regexp_extract_all(html, F.lit(TITLE_OR_OPAQUE), 0), lambda x: x.rlike("(?i)^<title"))
+    title = F.coalesce(strip_ws(unescaped(F.regexp_extract(F.get(found, F.lit(0)), TITLE, 1))), F.lit("N/A"))
     length = F.length(html).cast("bigint")
     challenge = title.contains(CHALLENGE_TITLE) | F.substring(html, 1, CHALLENGE_WINDOW).contains(CHALLENGE_MARKER)
     return pages.select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.text import written_number
+
 INT_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
@@ -50,7 +52,7 @@ def offers_from_api(payloads: DataFrame) -> DataFrame:
     price_text = F.coalesce(_field(e, "monthlyPrice"), F.lit("0"))
     promo_text = _field(e, "promoPrice")
     promo_type = _field_type(e, "promoPrice")
-    promo_num = F.trim(promo_text).try_cast("double")
+    promo_num = written_number(promo_text)
     promo_absent = promo_text.isNull() | (promo_text == "") | ((promo_type != "STRING") & (promo_num == 0))
 
     rows = parsed.select(
@@ -63,7 +65,7 @@ def offers_from_api(payloads: DataFrame) -> DataFrame:
         _as_int(speed_text).alias("speed"),
         _as_int(down_text).alias("download_speed"),
         _as_int(up_text).alias("upload_speed"),
-        F.trim(price_text).try_cast("double").alias("price"),
+        written_number(price_text).alias("price"),
         F.when(promo_absent, F.lit(None).cast("double")).otherwise(promo_num).alias("promo_price"),
         promo_absent.alias("_promo_absent"),
         F.coalesce(_field(e, "promoPeriod"), F.lit("")).alias("promo_period"),

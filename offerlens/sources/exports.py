@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from offerlens.session import stored
+
 # The export layout, in column order.
 EXPORT_COLUMNS = (
     ("provider", StringType()),
@@ -28,7 +30,8 @@ EXPORT_COLUMNS = (
     ("source_url", StringType()),
 )
 EXPORT_SCHEMA = StructType([StructField(n, t) for n, t in EXPORT_COLUMNS] + [StructField("page_key", StringType())])
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Written: an empty string as "" and a null as a blank field. Read: a quoted
 # empty field comes back as this marker, then as an empty string again.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "nullValue": ""}
@@ -45,26 +48,30 @@ def export_view(offers: DataFrame) -> DataFrame:
 
 
 def write_catalog(offers: DataFrame, root: str) -> dict[str, str]:
-    """Write per-page and combined exports under ``root``; returns the folders."""
-    view = export_view(offers)
+    """Write per-page and combined exports under ``root``; returns the folders.
+
+    Folders are named by copies of the provider and page, so that every file holds all export columns itself.
+    Combined sets also tell each offer's page, in a last column.
+    """
+    view = stored(export_view(offers), "export-view").withColumns({"of": F.col("provider"), "page": F.col("page_key")})
     out = {
         "json_pages": f"{root}/json/pages",
         "csv_pages": f"{root}/csv/pages",
         "json_combined": f"{root}/json/combined",
         "csv_combined": f"{root}/csv/combined",
     }
-    view.write.partitionBy("provider", "page_key").option("ignoreNullFields", "false").json(out["json_pages"])
-    view.write.partitionBy("provider", "page_key").options(**CSV_WRITE_OPTIONS).csv(out["csv_pages"])
-    view.write.partitionBy("provider").option("ignoreNullFields", "false").json(out["json_combined"])
-    view.write.partitionBy("provider").options(**CSV_WRITE_OPTIONS).csv(out["csv_combined"])
+    pages, combined = view.drop("page_key"), view.drop("page")
+    pages.write.partitionBy("of", "page").option("ignoreNullFields", "false").json(out["json_pages"])
+    pages.write.partitionBy("of", "page").options(**CSV_WRITE_OPTIONS).csv(out["csv_pages"])
+    combined.write.partitionBy("of").option("ignoreNullFields", "false").json(out["json_combined"])
+    combined.write.partitionBy("of").options(**CSV_WRITE_OPTIONS).csv(out["csv_combined"])
     return out
 
 
 def read_combined_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a combined CSV export back with the export schema."""
-    file_schema = StructType([f for f in EXPORT_SCHEMA.fields if f.name != "provider"] + [EXPORT_SCHEMA["provider"]])
     df = (
-        spark.read.schema(file_schema).options(**CSV_OPTIONS)
+        spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS)
         .option("multiLine", "true").option("emptyValue", EMPTY_MARKER).csv(folder)
     )
     cols = []

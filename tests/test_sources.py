@@ -122,3 +122,40 @@ def test_last_cell_of_a_repeated_header_counts(spark):
             "<tr><td> </td></tr></tbody></table>")
     pages = spark.createDataFrame([(1, html)], "capture_id long, html string")
     assert [r.row for r in extract_tables(html_elements(pages)).collect()] == [{"a": "3", "b": "2", "col_3": "4"}]
+
+
+def test_numbers_are_those_written_in_digits(spark):
+    from offerlens.sources.api import offers_from_api
+
+    prices = ["60", " 1.5 ", "6e1", "NaN", "Infinity", "50d", "1f", "0x10", ""]
+    plans = [{"name": p, "monthlyPrice": p} for p in prices] + [{"name": "promo", "monthlyPrice": 5, "promoPrice": p} for p in ("NaN", "2d", "3")]
+    payloads = spark.createDataFrame([(1, 1, 1, "u", json.dumps({"plans": plans}))], "payload_id long, provider_id long, run_id long, url string, body string")
+    assert [(r.plan_name, r.price, r.promo_price) for r in offers_from_api(payloads).orderBy("pos").collect()] == [
+        ("60", 60.0, None), (" 1.5 ", 1.5, None), ("6e1", 60.0, None), ("promo", 5.0, 3.0)]
+
+
+def test_structured_data_prices_are_numbers(spark):
+    from offerlens.operators.elements import html_elements
+    from offerlens.operators.layouts import offers_from_json_ld
+
+    group = {"@type": "ProductGroup", "hasVariant": [{"name": p, "offers": {"price": p}} for p in ("NaN", "50d", "60.5")]}
+    pages = spark.createDataFrame([(1, f'<script type="application/ld+json">{json.dumps(group)}</script>', "NBN", 200)],
+                                  "capture_id long, html string, default_network string, status int")
+    assert [(r.plan_name, r.price) for r in offers_from_json_ld(html_elements(pages), pages).collect()] == [("60.5", 60.5)]
+
+
+def test_title_of_the_page_itself(spark):
+    from offerlens.operators.profiling import capture_health
+
+    html = {
+        "<!-- <title>old</title> --><title> Fibre &amp; 5G </title><title>second</title>": "Fibre & 5G",
+        '<script>x = "<title>no</title>"</script><TITLE lang="en">Yes': "Yes", "<titles>no</titles>": "N/A", "<title></title><title>x</title>": "", "": "N/A",
+        "<!-- Just a moment <title>Just a moment</title>": "N/A"}
+    pages = spark.createDataFrame([(i, 200, x) for i, x in enumerate(html)], "capture_id long, status int, html string")
+    rows = capture_health(pages).orderBy("capture_id").collect()
+    assert [r.title for r in rows] == list(html.values()) and not any(r.challenge for r in rows)
+
+
+def test_shortest_endpoint(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", """get("/api/"), 'https://a.example/api/'""")], "capture_id long, url string, html string")
+    assert {r.endpoint for r in page_endpoints(pages).collect()} == {"http://a.example/api/", "https://a.example/api/"}
