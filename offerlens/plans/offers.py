@@ -51,6 +51,17 @@ def plan_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return history.plan_lifecycle(history.plan_price_timeline(_priced(spark, root)))
 
 
+def sort_plans(spark: SparkSession, root: str, focal: str = "korvanet") -> DataFrame:
+    """Every plan ever listed, numbered: those of ``focal`` first, then by provider and by name as readers expect.
+
+    Names follow the Unicode collation in which case doesn't matter; equal ones follow their code points, then the speed.
+    """
+    order = [F.col("_others"), F.col("provider").asc_nulls_last(), F.collate("plan_name", "UNICODE_CI"), F.col("plan_name"), F.col("speed_mbps")]
+    plans = plan_lifecycle(spark, root).withColumn("_others", ~F.col("provider").eqNullSafe(F.lit(focal)))
+    return with_global_row_number(plans, order, "position").select(
+        "position", "provider", "plan_name", "speed_mbps", "first_run", "last_run", "lowest_price")
+
+
 def approx_tier_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of effective price per run and tier.
 

@@ -11,16 +11,22 @@ from offerlens.operators import catalog, ingest
 from offerlens.sources.api import offers_from_api
 from offerlens.sources.tables import RUNS, read_table
 
+NEGATIVE_SPEED = "Negative speed"
 
-def _page_offers(spark: SparkSession, root: str) -> DataFrame:
+
+def _run_rows(table: DataFrame, run_id) -> DataFrame:
+    return table if run_id is None else table.where(F.col("run_id") == F.lit(run_id))
+
+
+def _page_offers(spark: SparkSession, root: str, run_id=None) -> DataFrame:
     """Distinct raw page offers, each with its own provider id or that of its provider key."""
-    offers = ingest.distinct_offers(read_table(spark, root, "offer_observations"))
+    offers = ingest.distinct_offers(_run_rows(read_table(spark, root, "offer_observations"), run_id))
     named = catalog.attach_provider(offers, read_table(spark, root, "provider_registry"))
     return named.withColumn("provider_id", F.coalesce("provider_id", "resolved_id")).select(*offers.columns)
 
 
-def _api_offers(spark: SparkSession, root: str) -> DataFrame:
-    return offers_from_api(read_table(spark, root, "api_payloads"))
+def _api_offers(spark: SparkSession, root: str, run_id=None) -> DataFrame:
+    return offers_from_api(_run_rows(read_table(spark, root, "api_payloads"), run_id))
 
 
 def prefer_source(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +40,23 @@ def prefer_source(spark: SparkSession, root: str) -> DataFrame:
     return api.unionByName(pages.join(answered, ["run_id", "provider_id"], "left_anti").select(*api.columns))
 
 
+def preferred_offers(spark: SparkSession, root: str, run_id) -> DataFrame:
+    """One run's offers of the preferred source, cleaned and checked, with all that later steps need.
+
+    ``obs_id`` puts them in order: offers of the plan API first, then by payload or observation, then by position.
+    The API's numbers are taken as they are.
+    """
+    order = lambda source, number, pos: F.struct(F.lit(source).alias("source"), F.col(number).alias("source_id"), pos.cast("int").alias("pos"))
+    api = _api_offers(spark, root, run_id).withColumns({c: strip_ws(F.col(c)) for c in ingest.TEXT_FIELDS})
+    negative = (F.col("speed") < 0) | (F.col("download_speed") < 0)
+    api = api.withColumns({
+        "obs_id": order("api", "payload_id", F.col("pos")), "speed_mbps": ingest.speed_mbps(F.col("download_speed"), F.col("speed")),
+        "validation_error": F.coalesce(ingest.validation_error(api), F.when(F.col("price") < 0, ingest.MISSING_PRICE), F.when(negative, NEGATIVE_SPEED))})
+    pages = ingest.ingest_offers(_page_offers(spark, root, run_id)).withColumn("obs_id", order("page", "obs_id", F.lit(0)))
+    columns = ["obs_id", "run_id", "provider_id", *ingest.TEXT_FIELDS, *ingest.PRICE_FIELDS, *ingest.SPEED_FIELDS, "speed_mbps", "validation_error"]
+    return api.select(*columns).unionByName(pages.join(api.select("provider_id").distinct(), "provider_id", "left_anti").select(*columns))
+
+
 def source_price_check(spark: SparkSession, root: str) -> DataFrame:
     """Plans that both sources list in a run, with the lowest regular price of each and their difference."""
     key = ["run_id", "provider_id", "plan_name", "speed_mbps"]

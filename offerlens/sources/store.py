@@ -6,16 +6,18 @@ overwrites what it reads, and a write that was stopped half-way leaves a folder
 that nothing refers to, so the next attempt is free to go on.
 
 ``VersionedTable`` reads as its newest version, ``BatchTable`` as all its batches
-together.
+together. A ``TableSet`` holds several tables, of which one record shows new versions at the same moment.
+A ``RunTable`` holds the rows of many runs, each of which can be replaced or retired alone.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
 from offerlens.session import path_kind
 
@@ -24,9 +26,13 @@ MANIFEST_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("tag", StringType()),
 ])
+SET_SCHEMA = StructType([MANIFEST_SCHEMA["version"], MANIFEST_SCHEMA["tag"], StructField("tables", MapType(StringType(), StringType()))])
+RUNS_SCHEMA = StructType([*MANIFEST_SCHEMA.fields[:2], StructField("runs", ArrayType(LongType()))])
 
 
 class _Recorded:
+    schema = MANIFEST_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -35,7 +41,7 @@ class _Recorded:
     def _manifest(self) -> DataFrame | None:
         if path_kind(self.spark, self.manifest_path) is None:
             return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+        return self.spark.read.schema(self.schema).json(self.manifest_path)
 
     def has_tag(self, tag: str) -> bool:
         m = self._manifest()
@@ -44,10 +50,12 @@ class _Recorded:
     def _write(self, df: DataFrame, version: int, tag: str) -> str:
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        record = self.spark.createDataFrame([(version, path, tag)], MANIFEST_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.manifest_path)
+        self._record((version, path, tag))
         return path
 
+    def _record(self, record: tuple) -> None:
+        self.spark.createDataFrame([record], self.schema).coalesce(1).write.mode("append").json(self.manifest_path)
+
 
 class VersionedTable(_Recorded):
     def latest(self) -> tuple[int, str] | None:
@@ -79,3 +87,83 @@ class BatchTable(_Recorded):
     def read(self) -> DataFrame | None:
         paths = [r.path for r in self._batches()]
         return self.spark.read.parquet(*paths) if paths else None
+
+
+class TableSet(_Recorded):
+    """Tables that change together: readers see all tables of a commit or none."""
+
+    schema = SET_SCHEMA
+
+    def _records(self) -> list[Row]:
+        m = self._manifest()
+        return [] if m is None else sorted(m.collect(), key=lambda r: r.version)
+
+    def commit(self, tables: dict[str, DataFrame], tag: str) -> None:
+        """Write new versions of some tables; the others stay as they are."""
+        version = max((r.version for r in self._records()), default=0) + 1
+        paths = {name: f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:12]}" for name in tables}
+        for name, df in tables.items():
+            df.write.parquet(paths[name])
+        self._record((version, tag, paths))
+
+    def read(self, name: str, tag: str | None = None) -> DataFrame | None:
+        """The newest version of a table, or the one that was committed with ``tag``."""
+        paths = [r.tables[name] for r in self._records() if name in r.tables and tag in (None, r.tag)]
+        return self.spark.read.parquet(paths[-1]) if paths else None
+
+    def history(self, name: str) -> DataFrame | None:
+        """All versions of a table together, for tables that get the rows of one run at a time."""
+        paths = [r.tables[name] for r in self._records() if name in r.tables]
+        return self.spark.read.parquet(*paths) if paths else None
+
+
+class RunTable(_Recorded):
+    """Rows with a ``run_id``. For each run, the last save that names it counts, even if it has no rows.
+
+    Replaced and retired rows are no longer read. Their folders stay, as readers may still be at work on them;
+    ``unused`` names those that can be deleted later.
+    """
+
+    schema = RUNS_SCHEMA
+
+    def _records(self) -> list[Row]:
+        m = self._manifest()
+        return [] if m is None else sorted(m.collect(), key=lambda r: r.version)
+
+    def _live(self) -> dict[int, Row]:
+        """The record that counts for each run."""
+        last = {run: record for record in self._records() for run in record.runs}
+        return {run: record for run, record in last.items() if record.path}
+
+    def runs(self) -> list[int]:
+        return sorted(self._live())
+
+    def save(self, df: DataFrame, runs: list[int]) -> None:
+        """Replace the rows of ``runs`` by those in ``df``."""
+        version = max((r.version for r in self._records()), default=0) + 1
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        df.where(F.col("run_id").isin(runs)).write.parquet(path)
+        self._record((version, path, runs))
+
+    def read(self) -> DataFrame | None:
+        live = self._live()
+        if not live:
+            return None
+        paths: dict[str, list[int]] = {}
+        for run, record in live.items():
+            paths.setdefault(record.path, []).append(run)
+        parts = [self.spark.read.parquet(path).where(F.col("run_id").isin(runs)) for path, runs in paths.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def keep_latest(self, n: int, most_folders: int = 16) -> None:
+        """Retire all but the ``n`` highest runs. Rows that are spread over many folders are written anew together."""
+        gone = self.runs()[: max(0, len(self.runs()) - n)]
+        if gone:
+            self._record((max(r.version for r in self._records()) + 1, None, gone))
+        if len({r.path for r in self._live().values()}) > most_folders:
+            self.save(self.read(), self.runs())
+
+    def unused(self) -> list[str]:
+        """Folders of which no row counts any more."""
+        used = {r.path for r in self._live().values()}
+        return sorted({r.path for r in self._records() if r.path} - used)
