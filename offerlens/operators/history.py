@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.operators.pricing import UNKNOWN_TIER, tier_label, tier_of
+
 PLAN_KEY = ["provider", "plan_name", "speed_mbps"]
 
 
@@ -42,6 +44,24 @@ def plan_lifecycle(timeline: DataFrame) -> DataFrame:
     )
 
 
+def market_price_index(timeline: DataFrame) -> DataFrame:
+    """How prices moved in each speed tier, over plans on sale both in a run and in the tier's run before.
+
+    A plan's change is found in a window over its own runs. All later steps see one row for each tier and run.
+    """
+    plans = timeline.withColumn("tier", tier_of(F.col("speed_mbps"))).where(F.col("tier") != UNKNOWN_TIER)
+    of_plan = Window.partitionBy(*PLAN_KEY).orderBy("run_id")
+    moved = plans.withColumns({
+        "seen_before": F.lag("run_id").over(of_plan), "change": F.ln(F.col("min_effective") / F.lag("min_effective").over(of_plan))})
+    runs = plans.groupBy("tier", "run_id").agg(F.count(F.lit(1)).alias("plans"))
+    by_run = Window.partitionBy("tier").orderBy("run_id")
+    matched = moved.join(runs.withColumn("before", F.lag("run_id").over(by_run)).drop("plans"), ["tier", "run_id"]).where(
+        F.col("seen_before") == F.col("before")).groupBy("tier", "run_id").agg(F.count(F.lit(1)).alias("matched"), F.avg("change").alias("change"))
+    return runs.join(matched, ["tier", "run_id"], "left").select(
+        tier_label(F.col("tier")).alias("tier"), "run_id", "plans", F.coalesce("matched", F.lit(0)).alias("matched"), F.exp("change").alias("price_change"),
+        (100 * F.exp(F.coalesce(F.sum("change").over(by_run), F.lit(0.0)))).alias("price_index"))
+
+
 def quarantine_report(ingested: DataFrame) -> DataFrame:
     """Per run, provider and validation error: rows lost, and their share of all
     distinct rows of that run and provider (valid ones included).

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.shipping import ship_package
@@ -30,15 +30,23 @@ PRICE_TOKEN = r"\$\d+(?:\.\d{2})?"
 SPEED_TOKEN = r"(?i)\d+\s*mbps"
 
 
-def capture_health(pages: DataFrame) -> DataFrame:
-    """Title, length, challenge, usable and too-small flags per captured page.
+def page_title(html: Column) -> Column:
+    """The text of the first title element, null without one. Titles inside comments, scripts and styles don't count."""
+    found = F.filter(F.regexp_extract_all(html, F.lit(TITLE_OR_OPAQUE), 0), lambda x: x.rlike("(?i)^<title"))
+    return strip_ws(unescaped(F.regexp_extract(F.get(found, F.lit(0)), TITLE, 1)))
+
+
+def page_fields(html: Column) -> Column:
+    """A page's title and the different prices and speeds that it mentions, as a JSON object."""
+    mentioned = lambda pattern: F.array_distinct(F.regexp_extract_all(html, F.lit(pattern), 0))
+    return F.to_json(F.struct(page_title(html).alias("title"), mentioned(PRICE_TOKEN).alias("prices"), mentioned(SPEED_TOKEN).alias("speeds")))
 
-    Titles inside comments, scripts and styles don't count.
-    """
+
+def capture_health(pages: DataFrame) -> DataFrame:
+    """Title, length, challenge, usable and too-small flags per captured page."""
     ship_package()
     html = F.coalesce(F.col("html"), F.lit(""))
-    found = F.filter(F.regexp_extract_all(html, F.lit(TITLE_OR_OPAQUE), 0), lambda x: x.rlike("(?i)^<title"))
-    title = F.coalesce(strip_ws(unescaped(F.regexp_extract(F.get(found, F.lit(0)), TITLE, 1))), F.lit("N/A"))
+    title = F.coalesce(page_title(html), F.lit("N/A"))
     length = F.length(html).cast("bigint")
     challenge = title.contains(CHALLENGE_TITLE) | F.substring(html, 1, CHALLENGE_WINDOW).contains(CHALLENGE_MARKER)
     return pages.select(

@@ -9,7 +9,7 @@ from offerlens.functions import periods, prices, speeds
 from offerlens.operators import catalog, dedup, history, ingest, pricing
 from offerlens.operators.ordering import with_global_row_number
 from offerlens.sources.api import offers_from_api
-from offerlens.sources.tables import read_table
+from offerlens.sources.tables import RUNS, read_table
 
 
 def _ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +51,12 @@ def plan_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return history.plan_lifecycle(history.plan_price_timeline(_priced(spark, root)))
 
 
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """How much dearer or cheaper each speed tier became from one completed run to the next."""
+    completed = read_table(spark, root, RUNS).where(F.col("status") == "completed")
+    return history.market_price_index(history.plan_price_timeline(_priced(spark, root).join(completed, "run_id", "left_semi")))
+
+
 def sort_plans(spark: SparkSession, root: str, focal: str = "korvanet") -> DataFrame:
     """Every plan ever listed, numbered: those of ``focal`` first, then by provider and by name as readers expect.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.shipping import ship_package
 from offerlens.operators import catalog, elements, layouts, links, profiling
 from offerlens.session import fresh_dir
+from offerlens.sources.page_archive import PageArchive
 from offerlens.sources.tables import read_table
 
 
@@ -323,3 +325,20 @@ def page_extraction_report(spark: SparkSession, root: str, work: str | None = No
     stored = stored_elements(spark, usable, work)
     offers = layouts.extract_offers(stored, usable.drop("html"))
     return layouts.extraction_report(every, stored, offers)
+
+
+def write_page_audit(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Archive every capture of offer and detail pages, failed ones included, and return the archive's records.
+
+    Equal pages are stored once. Archiving the same captures again adds nothing.
+    """
+    ship_package()
+    columns = ("capture_id", "provider_id", "url", "html", "status", "captured_at", "error")
+    tables = {"captured": "captured_pages", "detail": "detail_pages"}
+    rows = [read_table(spark, root, table).select(F.lit(source).alias("source"), *columns) for source, table in tables.items()]
+    sites = read_table(spark, root, "provider_registry").select("provider_id", F.col("provider_key").alias("site"))
+    archive = PageArchive(spark, store_root or fresh_dir(spark, "page_archive"))
+    archive.add(rows[0].unionByName(rows[1]).join(sites, "provider_id", "left"), profiling.page_fields)
+    return archive.records().select(
+        "source", "capture_id", "site", "url", "status", "captured_at", F.col("error").isNull().alias("success"), "error",
+        "body_id", "body_bytes", "captures_of_body", "fields")

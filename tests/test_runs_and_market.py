@@ -171,3 +171,36 @@ def test_value_for_money(spark, tiers):
     assert (summary.total_plans, summary.providers, summary.best_overall.plan_name, summary.best_focal.plan_name, summary.max_roi) == (9, 2, "none", "only", 4000.0)
     facets = {(r.facet, r.value) for r in analysis.facets(spark, tiers).collect()}
     assert facets == {("provider", "ann"), ("provider", "bob"), *(("tier", t) for t in ("basic", "fast", "superfast", "ultrafast", "unknown"))}
+
+
+def test_price_index_of_plans_on_sale_both_times(spark, tmp_path):
+    rows = [(1, "A", "60"), (1, "B", "100"), (2, "A", "66"), (2, "B", "90"), (2, "new", "10"), (4, "gone", "10"), (5, "A", "1"), (5, "gone", "20"), (3, "A", "1")]
+    spark.createDataFrame([_offer(i, run, 1, "ann", name, "100", price) for i, (run, name, price) in enumerate(rows)], OFFER).write.parquet(
+        table_path(str(tmp_path), "offer_observations"))
+    states = [(run, "failed" if run == 3 else "completed") for run in range(1, 7)]
+    spark.createDataFrame(states, "run_id long, status string").write.parquet(table_path(str(tmp_path), RUNS))
+    got = [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in offers.market_price_index(spark, str(tmp_path)).orderBy("run_id").collect()]
+    change = (1.1 * 0.9) ** 0.5
+    assert got == [("Fast", 1, 2, 0, None, 100.0), ("Fast", 2, 3, 2, round(change, 6), round(100 * change, 6)), ("Fast", 4, 1, 0, None, round(100 * change, 6)),
+                   ("Fast", 5, 2, 1, 2.0, round(200 * change, 6))]
+
+
+def test_equal_pages_are_archived_once(spark, tmp_path):
+    from offerlens.plans.pages import write_page_audit
+    from offerlens.sources.page_archive import PageArchive
+
+    page = "<title>A &amp; B</title> $60.00 $60.00 50 Mbps é\r\n"
+    schema = "capture_id long, provider_id long, url string, html string, status int, captured_at timestamp, error string"
+    tables = {"captured_pages": [(1, 1, "u", page, 200, DAY, None), (2, 9, "u", page, 403, DAY, None), (3, 1, "u", "", 0, DAY, "timeout")],
+              "detail_pages": [(1, 1, "u", page, 200, DAY, None), (2, 1, "u", page + " ", 200, DAY, None)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(table_path(str(tmp_path), name))
+    spark.createDataFrame([(1, "ann")], "provider_id long, provider_key string").write.parquet(table_path(str(tmp_path), "provider_registry"))
+    store = str(tmp_path / "archive")
+    for _ in range(2):
+        rows = {(r.source, r.capture_id): r for r in write_page_audit(spark, str(tmp_path), store).collect()}
+        assert {k: (r.site, r.success, r.body_bytes, r.captures_of_body) for k, r in rows.items()} == {
+            ("captured", 1): ("ann", True, len(page.encode()), 3), ("captured", 2): (None, True, len(page.encode()), 3), ("captured", 3): ("ann", False, 0, None),
+            ("detail", 1): ("ann", True, len(page.encode()), 3), ("detail", 2): ("ann", True, len(page.encode()) + 1, 1)}
+        assert json.loads(rows["captured", 2].fields) == {"title": "A & B", "prices": ["$60.00"], "speeds": ["50 Mbps"]}
+        assert sorted(r.html for r in PageArchive(spark, store).bodies().collect()) == [page, page + " "]
