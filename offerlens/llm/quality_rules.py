@@ -7,7 +7,7 @@ encoding or script that the vocabulary lacks falls back to single bytes.
 
 Results for odd input: a null text counts as empty and has no words; texts of
 fewer than ``LEAST_WORDS`` words fail; a null or unknown language gets the
-widest band; repeated rows each get a result.
+widest band of its script; repeated rows each get a result.
 """
 
 from __future__ import annotations
@@ -26,19 +26,49 @@ REPEAT_WINDOW = 8
 #: Percent of words that may lie in repeated windows.
 MOST_REPEATED = 30
 SYMBOLS = texts.byte_table(lambda b: b in b"#*$%&|<>")
-#: Characters per token of ordinary prose, by language; "" holds for all others. Plain
+#: Characters per token of ordinary prose in Latin letters, by language; "" holds for all others. Plain
 #: sentences of common words have up to twice as many as texts of rare words.
 BANDS = {"de": (1.70, 8.00), "en": (1.70, 8.00), "es": (1.60, 8.00), "fr": (1.60, 8.00), "": (1.00, 8.00)}
 #: Largest share of tokens that are single bytes.
 MOST_BYTES = 0.10
 #: Smallest entropy in bits of the tokens of a long text, and how it falls with the root of their number.
 LEAST_ENTROPY, ENTROPY_FALL = 6.7, 14.0
+#: What holds instead for a text mostly in another script: its letters' first bytes in UTF-8, the band of characters per token,
+#: the share of bytes and the entropy. Vocabularies made for English spell such text letter by letter or in bytes.
+SCRIPTS = (
+    ("Greek", range(0xCE, 0xD0), (0.50, 6.00), 0.30, 3.3),
+    ("Cyrillic", range(0xD0, 0xD4), (0.90, 8.00), 0.30, 4.5),
+    ("Hebrew and Arabic", range(0xD6, 0xDC), (0.50, 6.00), 0.50, 3.3),
+    ("scripts of South Asia and Thai", (0xE0,), (0.25, 6.00), 1.00, 3.3),
+    ("Chinese and Japanese", range(0xE3, 0xEA), (0.25, 4.00), 0.90, 3.7),
+    ("Korean", range(0xEA, 0xEE), (0.25, 4.00), 0.90, 3.7),
+    ("others", (0xD4, 0xD5, 0xE1), (0.25, 8.00), 1.00, 3.3),
+)
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "chars_per_token double, byte_share double, token_entropy double, base_failed boolean, kept boolean"
 )
 
+LATIN = texts.byte_table(lambda b: chr(b).isalpha() if b < 128 else 0xC3 <= b <= 0xCD)
+#: The place in ``SCRIPTS`` of each first byte, from 1.
+_SCRIPT = np.array([next((i for i, x in enumerate(SCRIPTS, 1) if b in x[1]), 0) for b in range(256)])
+_LIMITS = np.array([(0, 0, MOST_BYTES, LEAST_ENTROPY), *((*band, share, entropy) for *_, band, share, entropy in SCRIPTS)])
+
+
+def limits(data: np.ndarray, at: np.ndarray, languages: list[str | None]) -> np.ndarray:
+    """For each text: least and most characters per token, largest share of bytes and least entropy."""
+    kind = _SCRIPT[data]
+    other = np.flatnonzero(kind)
+    row = np.searchsorted(at, other, "right") - 1
+    letters = np.bincount(row * len(_LIMITS) + kind[other], minlength=(len(at) - 1) * len(_LIMITS)).reshape(-1, len(_LIMITS))
+    letters[:, 0] = texts.row_sums(LATIN[data], at)
+    script = letters.argmax(axis=1)
+    found = _LIMITS[script]
+    latin = script == 0
+    found[latin, :2] = np.array([BANDS.get(x or "", BANDS[""]) for x in languages]).reshape(-1, 2)[latin]
+    return found
+
 
 def measured(batch: pa.RecordBatch, vocabulary: texts.Vocabulary, byte_ids: np.ndarray) -> dict[str, np.ndarray]:
     """The counts and verdicts of a slice of documents, an array for each column."""
@@ -75,9 +105,9 @@ def measured(batch: pa.RecordBatch, vocabulary: texts.Vocabulary, byte_ids: np.n
     per_token = word_chars / n_tokens
     byte_share = texts.row_sums(byte_ids[ids], tokens) / n_tokens
 
-    bands = np.array([BANDS.get(lang or "", BANDS[""]) for lang in batch["lang"].to_pylist()]).reshape(-1, 2)
+    least, most, most_bytes, least_entropy = limits(data, at, batch["lang"].to_pylist()).T
     failed = (n_words < LEAST_WORDS) | (100 * n_repeat > MOST_REPEATED * n_words)
-    fits = (per_token >= bands[:, 0]) & (per_token <= bands[:, 1]) & (byte_share <= MOST_BYTES) & (entropy >= LEAST_ENTROPY - ENTROPY_FALL / np.sqrt(n_tokens))
+    fits = (per_token >= least) & (per_token <= most) & (byte_share <= most_bytes) & (entropy >= least_entropy - ENTROPY_FALL / np.sqrt(n_tokens))
     return {
         "n_words": n_words, "word_chars": word_chars, "n_symbols": texts.row_sums(SYMBOLS[data], at),
         "n_dup_lines": np.bincount(owner, minlength=len(batch)) - distinct, "n_repeat_words": n_repeat,

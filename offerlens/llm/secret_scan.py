@@ -28,13 +28,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 STRING = re.compile(r"[A-Za-z0-9+/_-]{12,}")
 #: Strings shorter than ``LEAST_STRING``, and parts of longer ones, must mix letters and digits or
 #: change to capitals twice: rare words and names are as hard to tokenise as short keys.
-PART = re.compile(r"(?=[A-Za-z]*[0-9]|(?:[A-Z]*[a-z]+[A-Z]){2})(?=[0-9]*[A-Za-z])[A-Za-z0-9]{12,}")
+PART = re.compile(r"[A-Za-z0-9]{12,}")
+MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z][A-Z]*[a-z]+[A-Z]")
 LEAST_STRING = 20
 #: Digests of 128 to 512 bits, UUIDs, points in time and numbers.
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9-]+|[0-9]{8}T[0-9]{4,6}Z?|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.I)
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 #: Strings with fewer characters per token than this are random.
 RANDOM_BELOW = 2.1
+MEASURED = 4096
 KINDS = ("assign", "access", "hex", "random")
 FOUND = "array<struct<start:long,rank:int,end:long>>"
 
@@ -50,12 +52,16 @@ def secrets_in(text: str, encoding) -> list[tuple[int, int, int]]:
         if len(m[0]) >= LEAST_STRING and _random(m[0], encoding):
             found.append((m.start(), 3, m.end()))
         else:
-            found += [(m.start() + x.start(), 3, m.start() + x.end()) for x in PART.finditer(m[0]) if _random(x[0], encoding)]
+            found += [(m.start() + x.start(), 3, m.start() + x.end()) for x in PART.finditer(m[0]) if MIXED.search(x[0]) and _random(x[0], encoding)]
     return sorted(found)
 
 
 def _random(string: str, encoding) -> bool:
-    return not KNOWN.fullmatch(string) and len(string) < RANDOM_BELOW * len(encoding.encode_ordinary(string))
+    if KNOWN.fullmatch(string):
+        return False
+    # Tokenisers need more than proportional time for strings of one piece, so long ones are measured bit by bit.
+    tokens = sum(len(encoding.encode_ordinary(string[i : i + MEASURED])) for i in range(0, len(string), MEASURED))
+    return len(string) < RANDOM_BELOW * tokens
 
 
 def _encoding(tokenizer_dir: str | None):
