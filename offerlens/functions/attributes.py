@@ -6,14 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import strip_ws
+from offerlens.operators.pricing import tier_label, tier_of
 
-# Marketing tier names by the highest download speed (Mbps) they cover, in order;
-# anything faster is the last name.
-MARKETING_TIERS = ((25, "Basic"), (50, "Everyday"), (100, "Fast"), (500, "Superfast"))
-TOP_MARKETING_TIER = "Ultrafast"
-
-# Upload speed (Mbps) of the usual download speeds; others upload at a fifth.
-UPLOAD_BY_DOWNLOAD = {25: 5, 50: 10, 100: 20, 250: 22, 500: 43, 820: 80}
+#: Where nothing else is known, uploads are this part of downloads.
+UPLOAD_PART = 5
 
 ALL_CONNECTIONS = "all nbn connections"
 ALL_CONNECTIONS_LABEL = "NBN (all connections)"
@@ -21,19 +17,16 @@ DEFAULT_NETWORK = "NBN"
 
 
 def marketing_tier(download: Column) -> Column:
-    expr = None
-    for top, name in MARKETING_TIERS:
-        expr = F.when(download <= top, F.lit(name)) if expr is None else expr.when(download <= top, F.lit(name))
-    return expr.otherwise(F.lit(TOP_MARKETING_TIER))
+    """The name of the speed tier that comparisons put a download speed in."""
+    return tier_label(tier_of(download))
 
 
-def upload_from_download(download: Column) -> Column:
-    """The usual upload for a download speed, else the download divided by 5 (floor)."""
-    pairs = []
-    for d, u in UPLOAD_BY_DOWNLOAD.items():
-        pairs += [F.lit(d), F.lit(u)]
-    lookup = F.try_element_at(F.create_map(*pairs), download.cast("int"))
-    return F.coalesce(lookup, F.floor(download / 5)).cast("bigint")
+def upload_from_download(download: Column, usual: dict[int, int] | None = None) -> Column:
+    """The upload speed that ``usual`` gives for a download speed, else a fixed part of the download (floor)."""
+    found = F.floor(download / UPLOAD_PART)
+    for down, up in (usual or {}).items():
+        found = F.when(download == down, F.lit(up)).otherwise(found)
+    return found.cast("bigint")
 
 
 def network_from_disclaimer(text: Column) -> Column:

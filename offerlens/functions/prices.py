@@ -1,7 +1,7 @@
-"""Price formats used by the page extractors and by cleaning.
+"""Ways to read a price from text.
 
-Each builder takes a text column and returns a DOUBLE column; no match, or a
-match that is not a number, gives null.
+Each function takes a text column and returns a DOUBLE column. The first match counts; no match, or one
+that is not a number, gives null.
 """
 
 from __future__ import annotations
@@ -11,100 +11,54 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import first_match, to_double
 
-# Regular expressions of the price formats, as the extractors read them.
-NUMBER = r"\$?\s*(\d+(?:\.\d+)?)"
-LOOSE = r"\$?([\d.]+)"
-DOLLAR = r"\$\s*(\d+(?:\.\d+)?)"
-PER_MONTH = r"\$(\d+(?:\.\d+)?)/mth"
-THEN_DOLLAR = r"then\s+\$(\d+(?:\.\d+)?)"
-THEN_DOLLAR_MTH = r"then\s+\$(\d+(?:\.\d+)?)/mth"
-THEN_MTH = r"then\s*\$?\s*([\d.]+)\s*/mth"
-SPLIT_LINES = r"(\d+)\s*\n\s*\.?(\d{2})\s*\n\s*/[Mm]th"
-SPLIT_AFTER_MTH = r"\$\s*(\d+)\s*/mth\s*\.(\d+)"
-DECIMAL_MTH = r"\$\s*(\d+\.\d+)\s*/mth"
-WHOLE_MTH = r"\$\s*(\d+)\s*/mth"
+#: A well-formed amount, and any run of digits and dots.
+AMOUNT = r"(\d+(?:\.\d+)?)"
+RUN = r"([\d.]+)"
+
+
+def _read(text: Column, pattern: str) -> Column:
+    return to_double(first_match(text, pattern))
 
 
 def digits(text: Column) -> Column:
     """Delete everything but digits and dots, then read a number.
 
-    Lossy on purpose, as the cleaning step has always been: "-5" reads 5 and
-    "$89 for 6 months" reads 896; "1.2.3" and "free" read null.
+    Lossy on purpose: "-5" reads 5 and "$89 for 6 months" reads 896; "1.2.3" and "free" read null.
     """
     kept = F.regexp_replace(text, r"[^0-9.]", "")
     return F.when(kept != "", to_double(kept))
 
 
 def loose(text: Column) -> Column:
-    """First run of digits and dots, '$' optional."""
-    return to_double(first_match(text, LOOSE))
+    """The first run of digits and dots."""
+    return _read(text, RUN)
 
 
 def number(text: Column) -> Column:
-    """First well-formed decimal."""
-    return to_double(first_match(text, NUMBER))
+    """The first well-formed amount."""
+    return _read(text, AMOUNT)
 
 
 def dollar(text: Column) -> Column:
-    """Decimal after '$', spaces allowed."""
-    return to_double(first_match(text, DOLLAR))
+    """The amount after a dollar sign, spaces allowed."""
+    return _read(text, rf"\$\s*{AMOUNT}")
 
 
 def per_month(text: Column) -> Column:
-    """Decimal in '$N/mth'."""
-    return to_double(first_match(text, PER_MONTH))
+    """The amount in '$N/mth'."""
+    return _read(text, rf"\${AMOUNT}/mth")
 
 
 def then(text: Column) -> Column:
-    """Amount after 'then': with '$', with '$' and '/mth', or with '/mth'."""
-    return F.coalesce(
-        to_double(first_match(text, THEN_DOLLAR)),
-        to_double(first_match(text, THEN_DOLLAR_MTH)),
-        to_double(first_match(text, THEN_MTH)),
-    )
+    """What is due after a promotion: the amount after 'then' with a dollar sign before it or '/mth' behind it."""
+    return F.coalesce(_read(text, rf"then\s*\$\s*{AMOUNT}"), _read(text, rf"then\s*{AMOUNT}\s*/mth"))
 
 
 def split_cents(text: Column) -> Column:
-    """Dollars and cents split around '/mth', by priority.
-
-    Dollars, cents and '/mth' on three lines; '$64/mth.99'; '$64.99/mth';
-    '$64/mth'.
-    """
-    lines = F.concat(first_match(text, SPLIT_LINES, 1), F.lit("."), first_match(text, SPLIT_LINES, 2))
-    after = F.concat(first_match(text, SPLIT_AFTER_MTH, 1), F.lit("."), first_match(text, SPLIT_AFTER_MTH, 2))
-    return F.coalesce(
-        to_double(lines),
-        to_double(after),
-        to_double(first_match(text, DECIMAL_MTH)),
-        to_double(first_match(text, WHOLE_MTH)),
-    )
-
-
-PRICE_FORMATS = {
-    "digits": digits,
-    "loose": loose,
-    "number": number,
-    "dollar": dollar,
-    "per_month": per_month,
-    "then": then,
-    "split_cents": split_cents,
-}
-
-
-def parse_price(text: Column, fmt: str) -> Column:
-    return PRICE_FORMATS[fmt](text)
-
-
-def then_dollar(text: Column) -> Column:
-    """Decimal in 'then $N'."""
-    return to_double(first_match(text, THEN_DOLLAR))
-
-
-def then_dollar_mth(text: Column) -> Column:
-    """Decimal in 'then $N/mth'."""
-    return to_double(first_match(text, THEN_DOLLAR_MTH))
+    """A monthly amount whose cents stand before or behind '/mth': '$64.99/mth', '$64/mth.99' or '$64/mth'."""
+    pattern = r"\$\s*(\d+)(\.\d+)?\s*/mth\s*(\.\d+)?"
+    part = lambda i: first_match(text, pattern, i)
+    return to_double(F.concat(part(1), F.coalesce(F.nullif(part(3), F.lit("")), part(2))))
 
 
-def then_mth(text: Column) -> Column:
-    """Amount in 'then N/mth', '$' and spaces optional."""
-    return to_double(first_match(text, THEN_MTH))
+PRICE_FORMATS = {f.__name__: f for f in (digits, loose, number, dollar, per_month, then, split_cents)}

@@ -1,4 +1,4 @@
-"""Speed formats. Units are never converted: '1 Gbps' reads 1."""
+"""Ways to read a speed from text. Units are never converted: '1 Gbps' reads 1."""
 
 from __future__ import annotations
 
@@ -7,50 +7,40 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import first_match, strip_ws, to_double, to_long
 
-# Regular expressions of the speed formats.
-FIRST_INT = r"(\d+)"
-RANGE_AT_START = r"^(\d+)-(\d+)"
-MBPS = r"(?i)([\d.]+)\s*Mbps"
+DECIMAL = r"(\d*\.?\d+)"
 PAIR = r"(\d+)/(\d+)"
-LABEL_AFTER = r"(?i)([\d.]+)\s*Mbps\s*\n?\s*{direction}"
-LABEL_BEFORE = r"(?i){direction}\s*\D*?(\d+)\s*Mbps"
-UPLOAD_RANGE = r"(?i)Upload\s*\D*?(?:(\d+)-)?(\d+)\s*Mbps"
 
 
 def first_int(text: Column) -> Column:
-    """First run of digits ('1,000' reads 1); also finds the speed in a plan name."""
-    return to_long(first_match(text, FIRST_INT))
+    """The first run of digits ('1,000' reads 1); in a plan name, often its speed."""
+    return to_long(first_match(text, r"(\d+)"))
 
 
 def range_top(text: Column) -> Column:
-    """A leading 'a-b' gives b, else the first integer ('2-23' reads 23)."""
-    stripped = strip_ws(text)
-    return F.coalesce(to_long(first_match(stripped, RANGE_AT_START, 2)), first_int(text))
+    """The upper end of a range at the start ('2-23' reads 23), else the first integer."""
+    return F.coalesce(to_long(first_match(strip_ws(text), r"^\d+-(\d+)")), first_int(text))
 
 
 def mbps(text: Column) -> Column:
-    """Decimal directly before 'Mbps', any case, spaces allowed."""
-    return to_double(first_match(text, MBPS))
+    """The decimal directly before 'Mbps', in any case, spaces allowed."""
+    return to_double(first_match(text, rf"(?i){DECIMAL}\s*mbps"))
 
 
 def pair_down(text: Column) -> Column:
+    """The first integer of 'down/up'."""
     return to_long(first_match(text, PAIR, 1))
 
 
 def pair_up(text: Column) -> Column:
+    """The second integer of 'down/up'."""
     return to_long(first_match(text, PAIR, 2))
 
 
-def label_after(text: Column, direction: str) -> Column:
-    """'50Mbps Download': the decimal before 'Mbps' that precedes the label."""
-    return to_double(first_match(text, LABEL_AFTER.format(direction=direction)))
+def before_label(text: Column, label: str) -> Column:
+    """The speed that a label follows, as in '50Mbps Download'."""
+    return to_double(first_match(text, rf"(?i){DECIMAL}\s*mbps\s*{label}"))
 
 
-def label_before(text: Column, direction: str) -> Column:
-    """'Download ... 50 Mbps': the integer after the label."""
-    return to_long(first_match(text, LABEL_BEFORE.format(direction=direction)))
-
-
-def upload_range_top(text: Column) -> Column:
-    """'Upload 15-20 Mbps' reads 20; a single value reads itself."""
-    return to_long(first_match(text, UPLOAD_RANGE, 2))
+def after_label(text: Column, label: str) -> Column:
+    """The speed behind a label, as in 'Download: 50 Mbps'; of a range, as in 'Upload 15-20 Mbps', the upper end."""
+    return to_long(first_match(text, rf"(?i){label}\D*(?:\d+-)?(\d+)\s*mbps"))

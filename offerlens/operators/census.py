@@ -12,51 +12,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import strip_ws
-from offerlens.operators.elements import attr, attr_contains, class_contains, class_list, has_attr
+from offerlens.operators.elements import attr, class_list, has_attr
+from offerlens.operators.pricing import SPEED_TIERS
+from offerlens.operators.profiling import API_STRING
 
 SAMPLE_CHARS = 80
 
 
-def candidate_selectors() -> dict[str, Column]:
-    """Candidate selectors for prices, cards and speeds, by name (CSS as written)."""
-    return {
-        '[class*="price"]': class_contains("price"), '[class*="Price"]': class_contains("Price"),
-        '[class*="cost"]': class_contains("cost"), '[class*="Cost"]': class_contains("Cost"),
-        '[data-testid*="price"]': attr_contains("data-testid", "price"), "[data-price]": has_attr("data-price"),
-        ".price": F.array_contains(class_list(), "price"), ".plan-price": F.array_contains(class_list(), "plan-price"),
-        '[class*="plan"]': class_contains("plan"), '[class*="Plan"]': class_contains("Plan"),
-        '[class*="card"]': class_contains("card"), '[class*="Card"]': class_contains("Card"),
-        '[class*="product"]': class_contains("product"), '[class*="Product"]': class_contains("Product"),
-        '[class*="tile"]': class_contains("tile"), '[class*="Tile"]': class_contains("Tile"),
-        '[data-testid*="plan"]': attr_contains("data-testid", "plan"),
-        '[data-testid*="card"]': attr_contains("data-testid", "card"),
-        "article": F.col("tag") == "article", "section": F.col("tag") == "section",
-        '[class*="speed"]': class_contains("speed"), '[class*="Speed"]': class_contains("Speed"),
-        '[class*="mbps"]': class_contains("mbps"), '[class*="Mbps"]': class_contains("Mbps"),
-        '[data-testid*="speed"]': attr_contains("data-testid", "speed"),
-    }
-
-
-def selector_coverage(elements: DataFrame, selectors: dict[str, Column] | None = None) -> DataFrame:
-    """Per candidate selector: hits, pages hit, and the first hit's tag, class
-    and text (first by page id and document order)."""
-    selectors = selectors or candidate_selectors()
-    names = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in selectors.items()])
+#: Selectors in the report on the markup that pages use most.
+TOP_SELECTORS = 50
+
+
+def used_selectors() -> Column:
+    """The selectors that pick an element: one for its tag, each of its classes and each data attribute."""
+    classes = F.transform(class_list(), lambda c: F.concat(F.lit("."), c))
+    data = F.filter(F.map_keys("attrs"), lambda a: a.startswith("data-"))
+    return F.array_distinct(F.concat(F.array("tag"), classes, F.transform(data, lambda a: F.concat(F.lit("["), a, F.lit("]")))))
+
+
+def selector_coverage(elements: DataFrame, selectors: dict[str, Column] | None = None, top: int = TOP_SELECTORS) -> DataFrame:
+    """Per selector: hits, pages hit, and the first hit's tag, class
+    and text (first by page id and document order).
+
+    Without named ``selectors``, the ``top`` ones by hits among all that the pages' own markup offers.
+    """
+    if selectors:
+        names = F.filter(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in selectors.items()]), lambda x: x.isNotNull())
+    else:
+        names = F.coalesce(used_selectors(), F.array("tag"))
     hits = elements.select(
         "capture_id", "node_id", "tag", attr("class").alias("class"),
-        F.substring(strip_ws(F.col("text")), 1, SAMPLE_CHARS).alias("sample"),
-        F.explode(F.filter(names, lambda x: x.isNotNull())).alias("selector"),
-    )
+        F.substring(strip_ws(F.col("text")), 1, SAMPLE_CHARS).alias("sample"), F.explode(names).alias("selector"))
     order = F.struct("capture_id", "node_id")
-    return hits.groupBy("selector").agg(
+    found = hits.groupBy("selector").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("capture_id").alias("pages"),
         F.min_by(F.struct("tag", "class", "sample"), order).alias("first"),
     ).select("selector", "hits", "pages", "first.tag", "first.class", "first.sample")
+    return found if selectors else found.orderBy(F.desc("hits"), "selector").limit(top)
 
 
-# Class keywords of the tag-and-class census, in the order they are tried.
-CLASS_KEYWORDS = ("plan", "price", "speed", "card", "tier", "product", "offer", "paragraph")
+# What cards show, as words in their class names, in the order they are tried.
+CLASS_KEYWORDS = ("price", "speed", "network", "contract", "promo", "plan", "card")
 
 
 def markup_census(elements: DataFrame, keywords=CLASS_KEYWORDS, top_classes: int = 25,
@@ -88,7 +85,7 @@ def markup_census(elements: DataFrame, keywords=CLASS_KEYWORDS, top_classes: int
 
 
 # Words that mark plan data inside an inline script, in the order they are tried.
-SCRIPT_KEYWORDS = ("planname", "plan_name", "monthlyPrice", "downloadSpeed", "nbn", "speed_tier")
+SCRIPT_KEYWORDS = ("monthlyPrice", "promoPrice", "downloadSpeed", "uploadSpeed", "networkType", "contractTerm", "plans")
 JSON_LD = "application/ld+json"
 BLOB = r"(window\.__\w+|__NEXT_DATA__|__NUXT__)"
 
@@ -171,7 +168,7 @@ def candidate_cards(elements: DataFrame) -> DataFrame:
 
 
 # Words that mark a plan heading (compared in upper case).
-HEADING_KEYWORDS = ("NBN", "FTTB", "5G", "WIRELESS", "SUPERFAST", "ULTRAFAST")
+HEADING_KEYWORDS = ("NBN", "FTTP", "FTTC", "HFC", "5G", "FIBRE", "INTERNET", "PLAN", *(label.upper() for _, label, *_ in SPEED_TIERS))
 HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 ANCESTORS = 5
 
@@ -210,7 +207,6 @@ def heading_context(elements: DataFrame, keywords=HEADING_KEYWORDS, levels: int
 
 
 SCRIPT_SRC_JS = r"\.js"
-API_URL = r"""["'](/api/[^"']+)|["'](https?://[^"']*/api/[^"']+)"""
 MAX_SCRIPTS = 10
 
 
@@ -234,9 +230,7 @@ def script_endpoints(elements: DataFrame, pages: DataFrame, assets: DataFrame) -
         .otherwise(resolve_url(F.col("_base"), F.col("src")))
     )
     bodies = with_url.join(assets.select(F.col("url").alias("script_url"), "body"), "script_url")
-    found = F.flatten(F.array(
-        F.regexp_extract_all("body", F.lit(API_URL), 1), F.regexp_extract_all("body", F.lit(API_URL), 2)
-    ))
+    found = F.regexp_extract_all("body", F.lit(API_STRING), 1)
     return bodies.select("capture_id", "script_url", F.explode(found).alias("endpoint")).filter(
         F.col("endpoint") != ""
     ).groupBy("capture_id", "endpoint").agg(F.min("script_url").alias("script_url"))

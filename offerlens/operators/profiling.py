@@ -17,14 +17,18 @@ CHALLENGE_MARKER = "challenge-platform"
 CHALLENGE_WINDOW = 5000
 TOO_SMALL = 500
 
-# Endpoint pattern families, in priority order: (family, pattern, groups).
-ENDPOINT_FAMILIES = (
-    ("api", r"""["'](/api/[^"']*)|["'](https?://[^"']*/api/[^"']*)""", (1, 2)),
-    ("fetch", r"""fetch\(["']([^"']+)["']\)""", (1,)),
-    ("axios", r"""axios\.(?:get|post)\(\s*["']([^"']+)["']""", (1,)),
-    ("graphql", r"""["'](/graphql[^"']*)["']""", (1,)),
-    ("json", r"""["']([^"']*\.json[^"']*)["']""", (1,)),
-)
+
+
+def quoted(start: str) -> str:
+    """A pattern for strings in quotes that begin with ``start``; what is inside is its first group."""
+    return rf"""["']({start}[^"']*)"""
+
+
+#: Where endpoints are named, best first: paths and addresses of APIs, calls with a literal, and data files.
+API_STRING = quoted(r"(?:https?://[^\"']*)?/api/")
+ENDPOINT_FAMILIES = {
+    "api": API_STRING, "fetch": r"fetch\(" + quoted("") + r"""["']\)""", "axios": r"axios\.(?:get|post)\(\s*" + quoted(""),
+    "graphql": quoted("/graphql"), "json": quoted(r"[^\"']*\.json")}
 
 PRICE_TOKEN = r"\$\d+(?:\.\d{2})?"
 SPEED_TOKEN = r"(?i)\d+\s*mbps"
@@ -71,9 +75,8 @@ def page_endpoints(pages: DataFrame) -> DataFrame:
     ship_package()
     src = pages.filter(F.col("html").isNotNull() & (F.length("html") > 0)).select("capture_id", "url", "html")
     found = []
-    for rank, (family, pattern, groups) in enumerate(ENDPOINT_FAMILIES):
-        for g in groups:
-            found.append(F.transform(F.regexp_extract_all("html", F.lit(pattern), g), _tagger(rank, family)))
+    for rank, (family, pattern) in enumerate(ENDPOINT_FAMILIES.items()):
+        found.append(F.transform(F.regexp_extract_all("html", F.lit(pattern), 1), _tagger(rank, family)))
     cands = src.select("capture_id", "url", F.explode(F.flatten(F.array(*found))).alias("c")).select(
         "capture_id", "url", "c.*"
     ).filter(F.col("cand") != "")

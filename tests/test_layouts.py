@@ -85,7 +85,7 @@ def test_testid_cards_derive_name_network_upload(spark):
     ]) + "</main>"
     rows = _run(spark, "testid_cards", {1: html})
     assert _cols(rows, NAME, NET, DOWN, UP, PRICE, PROMO, PERIOD) == [
-        ("Testnet Everyday 50Mbps", "FTTP, HFC", 50.0, 10.0, 75.0, 60.0, "6 months"),
+        ("Testnet Boost 50Mbps", "FTTP, HFC", 50.0, 10.0, 75.0, 60.0, "6 months"),
         ("Testnet Fast 100Mbps", "NBN (all connections)", 100.0, 20.0, 80.0, None, "6 months"),
     ]
 

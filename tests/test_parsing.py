@@ -21,7 +21,7 @@ def _eval(spark, values, fn):
     ("per_month", "only $64/mth", 64.0), ("then", "then $75/month", 75.0),
     ("then", "then 88.99 /mth", 88.99), ("split_cents", "$64/mth.99", 64.99),
     ("split_cents", "$64.99/mth", 64.99), ("split_cents", "$64/mth", 64.0),
-    ("split_cents", "64\n.99\n/Mth", 64.99),
+    ("split_cents", "from $ 64 /mth .99 only", 64.99), ("then", "then $75.50", 75.5), ("then", "then 75", None),
 ])
 def test_price_formats(spark, fmt, text, want):
     assert _eval(spark, [text], prices.PRICE_FORMATS[fmt]) == [want]
