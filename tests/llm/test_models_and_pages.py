@@ -72,7 +72,8 @@ def test_scores_of_odd_rows(spark, data_dir):
 
 def test_every_word_is_scored_from_both_sides():
     chance = np.random.default_rng(1)
-    net = {name: chance.normal(size=shape).astype(np.float32) for name, shape in masked_lm.SHAPES.items()}
+    side = 9
+    net = {name: chance.normal(size=shape).astype(np.float32) for name, shape in masked_lm.shapes(side).items()}
     column = pa.array(["a b c", None, "b", "c c a b b"])
     ids, around, rows = masked_lm.numbered(column, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     assert rows.tolist() == [0, 3, 3, 4, 9]
@@ -82,7 +83,7 @@ def test_every_word_is_scored_from_both_sides():
             near = [ids[i + k] if a <= i + k < b else 0 for k in (-2, -1, 1, 2)]
             assert around[:, i].tolist() == near
             h = np.tanh(sum(net["seen"][k][w] for k, w in enumerate(near)) + net["shift"])
-            g, w = divmod(int(ids[i]), masked_lm.MEMBERS)
+            g, w = divmod(int(ids[i]), side)
             part = lambda z, k: z[k] - np.log(np.exp(z).sum())
             expected = part(h @ net["group"] + net["group_shift"], g) + part(h @ net["word"][g] + net["word_shift"][g], w)
             assert abs(got[i] - expected) < 1e-3
