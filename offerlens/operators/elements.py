@@ -1,8 +1,10 @@
 """Captured pages as an element table, and the selection steps over it.
 
 ``html_elements`` parses each page once, on the executors, with the standard
-library's tolerant ``html.parser`` inside ``mapInArrow``: one Arrow batch of
-pages in, one Arrow batch of element rows out. Everything after that is plain
+library's tolerant ``html.parser`` inside ``mapInArrow``. Element rows leave the
+task in batches of bounded size, even in the middle of a page: deeply nested tags
+repeat their page's text many times, but a task never holds more than the page
+itself and one batch. Everything after that is plain
 DataFrame work: selection is a filter, "inside" is an equi-join on the page id
 with the descendant's ``node_id`` inside the ancestor's ``[node_id, end_id]``
 interval, and "first match" is a ``min_by`` on ``node_id``.
@@ -136,28 +138,46 @@ def parse_page(html: str) -> _TreeBuilder:
     return builder
 
 
-def _page_rows(capture_id: int, html: str, cols: dict[str, list]) -> None:
-    b = parse_page(html)
-    chunks = b.chunks
+def _page_texts(chunks: list[tuple[int, str]]) -> tuple[str, list[int], str, list[int]]:
+    """The page's text and its text by lines, and how much of each lies before every chunk.
+
+    In the text by lines, the position after a line break is exact; a block element has a break on both sides.
+    """
+    text, text_at, lines, lines_at, line = [], [0], [], [0], []
+    for kind, data in chunks:
+        own = data.strip() if kind == 0 else ""
+        text.append(own)
+        text_at.append(text_at[-1] + len(own))
+        done = ""
+        if kind == 0:
+            line.append(data)
+        elif kind == 2:
+            done = _block_lines(line)
+            done += "\n" if done else ""
+            line = []
+        lines.append(done)
+        lines_at.append(lines_at[-1] + len(done))
+    return "".join(text), text_at, "".join(lines), lines_at
+
+
+def _page_rows(capture_id: int, b: _TreeBuilder) -> Iterator[tuple]:
+    """The elements of a parsed page, in the order of ``_ARROW_SCHEMA``."""
+    texts, text_at, lines, lines_at = _page_texts(b.chunks)
     for i, tag in enumerate(b.tags):
-        lo, hi = b.chunk_start[i], b.chunk_end[i]
-        span = chunks[lo:hi]
+        first, end = b.chunk_start[i], b.chunk_end[i]
         if tag in RAW_TEXT_TAGS:
-            own = "".join(d for k, d in span if k == 1)
-            text, block = own.strip(), own.strip()
+            text = block = "".join(d for k, d in b.chunks[first:end] if k == 1).strip()
         else:
-            text = "".join(d.strip() for k, d in span if k == 0)
-            block = _block_lines([d for k, d in span if k != 1])
-        cols["capture_id"].append(capture_id)
-        cols["node_id"].append(i)
-        cols["end_id"].append(b.ends[i])
-        cols["parent_id"].append(b.parents[i])
-        cols["depth"].append(b.depths[i])
-        cols["tag"].append(tag)
-        cols["attrs"].append(list(b.attrs[i].items()))
-        cols["text"].append(text)
-        cols["block_text"].append(block)
+            text = texts[text_at[first]:text_at[end]]
+            if tag in BLOCK_TAGS:
+                block = lines[lines_at[first]:lines_at[end + 1]].removesuffix("\n")
+            else:
+                block = _block_lines([d for k, d in b.chunks[first:end] if k != 1])
+        yield capture_id, i, b.ends[i], b.parents[i], b.depths[i], tag, list(b.attrs[i].items()), text, block
+
 
+#: Characters of text in the element rows that a task passes on together, and the most rows of them.
+BATCH_CHARS, BATCH_ROWS = 1 << 22, 1 << 14
 
 _ARROW_SCHEMA = pa.schema([
     ("capture_id", pa.int64()),
@@ -176,27 +196,26 @@ def _parser(carry: tuple[str, ...]):
     """The Arrow batch function; ``carry`` columns are copied from each page to its elements."""
     schema = pa.schema(list(_ARROW_SCHEMA) + [(c, pa.string()) for c in carry])
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
         for batch in batches:
-            ids = batch.column("capture_id").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            extra = [batch.column(c).to_pylist() for c in carry]
-            cols: dict[str, list] = {f.name: [] for f in schema}
-            for i, (cid, html) in enumerate(zip(ids, htmls)):
-                if not html:
-                    continue
-                before = len(cols["node_id"])
+            for cid, html, *extra in zip(*(batch.column(c).to_pylist() for c in ("capture_id", "html", *carry))):
                 try:
-                    _page_rows(cid, html, cols)
+                    page = parse_page(html or "")
                 except Exception:
                     # A page the parser cannot read yields no elements; the rest go on.
-                    for name in _ARROW_SCHEMA.names:
-                        del cols[name][before:]
                     continue
-                added = len(cols["node_id"]) - before
-                for c, values in zip(carry, extra):
-                    cols[c].extend([values[i]] * added)
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                for row in _page_rows(cid, page):
+                    rows.append((*row, *extra))
+                    chars += len(row[-1]) + len(row[-2])
+                    if chars >= BATCH_CHARS or len(rows) >= BATCH_ROWS:
+                        yield batch_of(rows)
+                        rows, chars = [], 0
+        if rows:
+            yield batch_of(rows)
 
     return parse_batches
 
@@ -207,8 +226,8 @@ def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str =
 
     Only the id, the HTML and the ``carry`` columns (copied to every element
     of the page as strings, e.g. the page's layout) cross into Python. When
-    the scan yields fewer partitions than the cluster has cores (one small
-    file), pages are spread by id first so the parse runs in parallel.
+    the pages lie in fewer files than the cluster has cores, they are spread
+    by id first so the parse runs in parallel.
     """
     src = pages.select(
         F.col(id_col).cast("bigint").alias("capture_id"), F.col(html_col).alias("html"),
@@ -216,7 +235,7 @@ def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str =
     ).filter(F.col("html").isNotNull() & (F.length("html") > 0))
     ship_package()
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
+    if len(src.inputFiles()) < cores:
         src = src.repartition(cores, "capture_id")
     schema = StructType(ELEMENT_SCHEMA.fields + [StructField(c, StringType()) for c in carry])
     out = src.mapInArrow(_parser(tuple(carry)), schema)

@@ -7,6 +7,9 @@ without a price, a broken block, non-ASCII names.
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +269,27 @@ def test_broken_markup_yields_elements(spark):
     tags = sorted((r.capture_id, r.tag) for r in els.collect())
     assert (1, "b") in tags and (2, "li") in tags
     assert not any(cid == 3 for cid, _ in tags)
+
+
+def test_element_texts_are_those_of_all_pieces_inside():
+    """Made-up markup: any mix of open, closed, stray and void tags."""
+    chance = random.Random(4)
+    parts = ["<div>", "</div>", "<b>", "</b>", "<p>", "</p>", "<br>", "<hr>", "<li>", " a  b\n c ", "x", " ", "&amp;", "<script>s <i> </script>", "<span/>"]
+    for _ in range(300):
+        page = elements.parse_page("".join(chance.choices(parts, k=30)))
+        for row in elements._page_rows(1, page):
+            i, tag, text, block = row[1], row[5], row[7], row[8]
+            inside = page.chunks[page.chunk_start[i]:page.chunk_end[i]]
+            if tag != "script":
+                assert text == "".join(d.strip() for k, d in inside if k == 0)
+                lines = (" ".join(x.split()) for x in "".join(d for k, d in inside if k != 1).split("\n"))
+                assert block == "\n".join(x for x in lines if x)
+
+
+def test_a_deeply_nested_page_leaves_in_bounded_batches():
+    pages = pa.RecordBatch.from_pydict({"capture_id": [1, 2, 3], "html": ["<div>word " * 2000, None, "<p>x"], "layout": ["a", "b", "c"]})
+    batches = list(elements._parser(("layout",))(iter([pages])))
+    assert sum(map(len, batches)) == 2001 and len(batches) > 2
+    assert all(b.nbytes < 4 * elements.BATCH_CHARS for b in batches)
+    last = batches[-1].to_pylist()[-1]
+    assert (last["capture_id"], last["text"], last["layout"]) == (3, "x", "c")
