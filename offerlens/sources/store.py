@@ -8,6 +8,7 @@ that nothing refers to, so the next attempt is free to go on.
 ``VersionedTable`` reads as its newest version, ``BatchTable`` as all its batches
 together. A ``TableSet`` holds several tables, of which one record shows new versions at the same moment.
 A ``RunTable`` holds the rows of many runs, each of which can be replaced or retired alone.
+A ``BucketTable`` is split by a bucket number, and a new version writes only the buckets that change.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MANIFEST_SCHEMA = StructType([
     StructField("tag", StringType()),
 ])
 SET_SCHEMA = StructType([MANIFEST_SCHEMA["version"], MANIFEST_SCHEMA["tag"], StructField("tables", MapType(StringType(), StringType()))])
+BUCKETS_SCHEMA = StructType([*MANIFEST_SCHEMA.fields, StructField("buckets", ArrayType(LongType()))])
 RUNS_SCHEMA = StructType([*MANIFEST_SCHEMA.fields[:2], StructField("runs", ArrayType(LongType()))])
 
 
@@ -117,6 +119,33 @@ class TableSet(_Recorded):
         return self.spark.read.parquet(*paths) if paths else None
 
 
+class BucketTable(_Recorded):
+    """Rows with a ``bucket`` number. A commit replaces all rows of the buckets that it has rows of."""
+
+    schema = BUCKETS_SCHEMA
+
+    def _records(self) -> list[Row]:
+        m = self._manifest()
+        return [] if m is None else sorted(m.collect(), key=lambda r: r.version)
+
+    def commit(self, df: DataFrame, tag: str) -> None:
+        self._write(df, max((r.version for r in self._records()), default=0) + 1, tag)
+
+    def _write(self, df: DataFrame, version: int, tag: str) -> str:
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        # Rebalanced rather than repartitioned, so that a large bucket is written by several tasks.
+        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        buckets = self.spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
+        self._record((version, path, tag, sorted(r[0] for r in buckets)))
+        return path
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The newest rows of some buckets or of all, without the bucket number; None if there are none."""
+        last = {bucket: r.path for r in self._records() for bucket in r.buckets}
+        paths = [f"{path}/bucket={b}" for b, path in sorted(last.items()) if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+
 class RunTable(_Recorded):
     """Rows with a ``run_id``. For each run, the last save that names it counts, even if it has no rows.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.current import CURRENT_COLUMNS
 from offerlens.plans import analysis, streams
-from offerlens.sources.store import BatchTable, VersionedTable
+from offerlens.sources.store import BatchTable, BucketTable, VersionedTable
 from offerlens.sources.tables import RUNS, read_table, table_path
 from offerlens.streaming.alerts import AlertStream
 from offerlens.streaming.common import table_stream
@@ -77,7 +77,7 @@ def test_a_stop_in_any_write_changes_nothing(spark, sf_small, tmp_path, monkeypa
         job.process(second, 1)
     for job in stopped:
         job.process(first, 0)
-        left, write = [writes], BatchTable._write
+        left, writers = [writes], {table: table._write for table in (BatchTable, BucketTable, VersionedTable)}
 
         def failing(self, df, version, tag):
             # The stop leaves a written folder that no record names.
@@ -85,10 +85,10 @@ def test_a_stop_in_any_write_changes_nothing(spark, sf_small, tmp_path, monkeypa
                 df.write.parquet(f"{self.root}/v{version:06d}-unrecorded-{writes}")
                 raise InterruptedError
             left[0] -= 1
-            return write(self, df, version, tag)
+            return writers[type(self)](self, df, version, tag)
 
         with monkeypatch.context() as patch:
-            for table in (BatchTable, VersionedTable):
+            for table in (BatchTable, BucketTable, VersionedTable):
                 patch.setattr(table, "_write", failing)
             try:
                 job.process(second, 1)
@@ -126,3 +126,18 @@ def test_a_single_file_is_a_stream_too(spark, sf_small, tmp_path):
     query = table_stream(spark, path).writeStream.foreachBatch(lambda df, _: seen.append(df.count()))
     query.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
     assert sum(seen) == read_table(spark, sf_small, RUNS).count()
+
+
+def test_a_small_batch_writes_only_its_own_buckets(spark, sf_small, tmp_path):
+    offers, base, providers = (read_table(spark, sf_small, t) for t in ("offer_observations", "current_plans", "provider_registry"))
+    job = CurrentPlanStream(spark, base, providers, str(tmp_path))
+    job.process(offers.where("run_id % 2 = 0"), 0)
+    before = {tuple(r) for r in job.current().collect()}
+    # Made-up offer: the last one again, seen a year later under a new name.
+    late = offers.where("price is not null and speed is not null").orderBy(F.desc("obs_id")).limit(1)
+    job.process(late.withColumns({"plan_name": F.lit("Brand New"), "scraped_at": F.col("scraped_at") + F.expr("interval 1 year")}), 1)
+    records = job.published._records()
+    assert [r.tag for r in records] == ["base", "batch=0", "batch=1"] and len(records[2].buckets) == 1 < len(records[0].buckets)
+    after = {tuple(r) for r in job.current().collect()}
+    assert before < after and [r[2] for r in after - before] == ["Brand New"]
+    assert max(r[0] for r in before) + 1 == next(iter(after - before))[0]
