@@ -176,6 +176,18 @@ def test_address_rules(spark, sf_mid):
         assert r.verdict in ("allow", "block")
 
 
+def test_addresses_without_a_rule_go_by_their_form(spark):
+    """Made-up addresses: those that a rule blocks are deep and full of digits, those that one allows are short."""
+    chance = random.Random(6)
+    deep = lambda: "/".join(str(chance.randrange(10**9)) for _ in range(5)) + "?a=1&b=2"
+    short = lambda: "".join(chance.choices("abcdefgh", k=6))
+    rows = [(i, f"http://s{i % 7}.com/" + (f"de/{deep()}" if i % 2 else f"fr/{short()}")) for i in range(400)]
+    rows += [(1000 + i, f"http://s{i % 7}.net/" + (f"x/{deep()}" if i % 2 else f"x/{short()}")) for i in range(100)]
+    found = {r.page_id: r for r in url_verdicts(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert all(found[1000 + i].rule is None for i in range(100))
+    assert sum(found[1000 + i].verdict == ("block" if i % 2 else "allow") for i in range(100)) >= 95
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
