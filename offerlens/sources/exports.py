@@ -1,9 +1,9 @@
 """Catalog exports: fixed twelve-column files per provider and page, plus a
 combined set per provider, in JSON and CSV.
 
-Exports are written with ``partitionBy``; rows are not shuffled by provider
-first, so a provider holding a large share of the rows is written by many
-tasks in parallel instead of one.
+Rows are first dealt over the tasks by ranges of provider, page and offer. So a folder
+is written by one task or by a few neighbours, and the number of files follows that of the
+folders, while a provider holding a large share of the rows is still written by many tasks.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ def write_catalog(offers: DataFrame, root: str) -> dict[str, str]:
     Combined sets also tell each offer's page, in a last column.
     """
     view = stored(export_view(offers), "export-view").withColumns({"of": F.col("provider"), "page": F.col("page_key")})
+    view = view.repartitionByRange("of", "page", F.xxhash64(*view.columns))
     out = {
         "json_pages": f"{root}/json/pages",
         "csv_pages": f"{root}/csv/pages",

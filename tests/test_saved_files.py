@@ -80,3 +80,12 @@ def test_every_export_file_names_its_provider(spark, tmp_path):
         assert sorted(str(json.loads(line)["provider"]) for f in files for line in open(f)) == ["1e3", "None", "ann"]
     back = read_combined_csv(spark, folders["csv_combined"]).select("provider", "page_key", "plan_name", "network_type", "price").collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_exports_have_a_file_for_each_page_not_for_each_task(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).selectExpr("'ann' AS provider", "concat('page ', id % 20) AS page_key", "cast(id AS string) AS plan_name")
+    folders = write_catalog(rows, str(tmp_path / "out"))
+    for kind in ("json_pages", "csv_pages"):
+        files = [f for _, _, found in os.walk(folders[kind]) for f in found if f.startswith("part-")]
+        assert 20 <= len(files) < 30
+    assert read_combined_csv(spark, folders["csv_combined"]).select("plan_name").distinct().count() == 800
