@@ -87,13 +87,12 @@ def approx_tier_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_plans(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct plans (name, speed) per run and provider, with exact rows.
 
-    HyperLogLog++ sketches at 1% relative standard deviation merge map-side,
-    so the hot provider never gathers its keys in one task.
+    A sketch of a few plans takes a few bytes and one of very many 16 KB, with a relative standard error
+    below 1%. So memory and shuffle follow the offers, also with very many providers.
     """
+    key = F.xxhash64("plan_name", "speed_mbps")
     return _valid(spark, root).groupBy("run_id", "provider").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.xxhash64("plan_name", "speed_mbps"), 0.01).cast("double").alias("distinct_plans"),
-    )
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(14))).cast("double").alias("distinct_plans"))
 
 
 def dedup_first_offers(spark: SparkSession, root: str) -> DataFrame:

@@ -204,3 +204,10 @@ def test_equal_pages_are_archived_once(spark, tmp_path):
             ("detail", 1): ("ann", True, len(page.encode()), 3), ("detail", 2): ("ann", True, len(page.encode()) + 1, 1)}
         assert json.loads(rows["captured", 2].fields) == {"title": "A & B", "prices": ["$60.00"], "speeds": ["50 Mbps"]}
         assert sorted(r.html for r in PageArchive(spark, store).bodies().collect()) == [page, page + " "]
+
+
+def test_small_providers_have_their_plans_counted_exactly(spark, tmp_path):
+    rows = [_offer(1000 * p + i, 1, p, f"p{p}", f"plan {p} {i}", "100", "60") for p in range(10) for i in range(300)]
+    spark.createDataFrame(rows, OFFER).write.parquet(table_path(str(tmp_path), "offer_observations"))
+    found = offers.approx_distinct_plans(spark, str(tmp_path)).select("provider", "rows", "distinct_plans").collect()
+    assert sorted(map(tuple, found)) == [(f"p{p}", 300, 300.0) for p in range(10)]
