@@ -12,13 +12,12 @@ from pyspark.sql.types import StringType
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four ASCII information separators (0x1C-0x1F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+_WS = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_ws(col: Column) -> Column:
-    """Trim leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col, _STRIP, "")
+    """Trim leading and trailing Unicode white space; null stays null. Looks at both ends only, however long the text."""
+    return F.btrim(col, F.lit(_WS))
 
 
 def provider_key(col: Column) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.functions import caps, periods, prices, promos, speeds
+from offerlens.functions.text import strip_ws
 
 
 def _eval(spark, values, fn):
@@ -65,3 +68,12 @@ def test_data_caps(spark, text, cap, gb):
     df = spark.createDataFrame([(text,)], "t string").select(caps.data_cap(F.col("t")).alias("c"))
     row = df.select("c", caps.data_cap_gb(F.col("c"))).first()
     assert (row[0], row[1]) == (cap, gb)
+
+
+def test_stripping_takes_no_longer_with_wide_gaps(spark):
+    """White space goes at both ends as in Python; the gap in a made-up text costs nothing."""
+    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    gap = "a" + " " * 400_000 + "b"
+    start = time.monotonic()
+    assert _eval(spark, [f"{spaces}x{spaces}y{spaces}", gap, spaces, "", None], strip_ws) == [f"x{spaces}y", gap, "", "", None]
+    assert time.monotonic() - start < 20
