@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.pricing import UNKNOWN_TIER, tier_label, tier_of
+from offerlens.session import stored
 
 PLAN_KEY = ["provider", "plan_name", "speed_mbps"]
 
@@ -48,8 +49,10 @@ def market_price_index(timeline: DataFrame) -> DataFrame:
     """How prices moved in each speed tier, over plans on sale both in a run and in the tier's run before.
 
     A plan's change is found in a window over its own runs. All later steps see one row for each tier and run.
+    The prices are stored first, so that they are gathered from the offers only once.
     """
-    plans = timeline.withColumn("tier", tier_of(F.col("speed_mbps"))).where(F.col("tier") != UNKNOWN_TIER)
+    tiered = timeline.withColumn("tier", tier_of(F.col("speed_mbps"))).where(F.col("tier") != UNKNOWN_TIER)
+    plans = stored(tiered.select(*PLAN_KEY, "run_id", "tier", "min_effective"), "plan-prices")
     of_plan = Window.partitionBy(*PLAN_KEY).orderBy("run_id")
     moved = plans.withColumns({
         "seen_before": F.lag("run_id").over(of_plan), "change": F.ln(F.col("min_effective") / F.lag("min_effective").over(of_plan))})

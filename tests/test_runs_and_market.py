@@ -206,6 +206,11 @@ def test_equal_pages_are_archived_once(spark, tmp_path):
         assert sorted(r.html for r in PageArchive(spark, store).bodies().collect()) == [page, page + " "]
 
 
+def test_price_index_gathers_prices_from_the_offers_once(spark, root):
+    read = offers.market_price_index(spark, root).inputFiles()
+    assert read and not any("offer_observations" in f for f in read)
+
+
 def test_small_providers_have_their_plans_counted_exactly(spark, tmp_path):
     rows = [_offer(1000 * p + i, 1, p, f"p{p}", f"plan {p} {i}", "100", "60") for p in range(10) for i in range(300)]
     spark.createDataFrame(rows, OFFER).write.parquet(table_path(str(tmp_path), "offer_observations"))
