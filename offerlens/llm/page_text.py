@@ -89,7 +89,9 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little")
 
 
-_known = functools.lru_cache(maxsize=10_000)(_hash)
+@functools.lru_cache(maxsize=10_000)
+def _known(text: str) -> int:
+    return _hash(text)
 
 
 def _joined(place: int, inner: int) -> int:

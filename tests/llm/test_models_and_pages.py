@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
+from offerlens.functions.shipping import ship_package
 from offerlens.llm import masked_lm, packing, tokenizers
 from offerlens.llm.page_text import page_texts
 from offerlens.llm.quality_classifier import quality_scores
@@ -194,3 +195,9 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality long")
     for result in (packing.pack(none), quality_scores(none, labels), masked_lm.pseudo_likelihood(none), page_texts(pages), url_verdicts(pages)):
         assert result.count() == 0
+
+
+def test_page_text_after_the_package_is_shipped_with_tasks(spark):
+    ship_package()
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>one<p>two")], "page_id long, url string, html string")
+    assert [r.text for r in page_texts(pages).collect()] == ["one\n\ntwo"]
