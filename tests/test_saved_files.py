@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from offerlens.session import work_root
 from offerlens.sources.catalogs import OFFER, read_catalog, read_plans_json
 from offerlens.sources.exports import EXPORT_COLUMNS, read_combined_csv, write_catalog
 from offerlens.sources.json_lists import list_elements
@@ -49,6 +50,17 @@ def test_elements_of_split_lists(spark, tmp_path, small_blocks):
     assert list_elements(spark, [str(tmp_path / "absent")]).count() == 0
 
 
+def test_long_lists_are_not_copied_to_the_work_folder(spark, tmp_path):
+    chance = random.Random(2)
+    plans = [{"name": f"{chance.getrandbits(4000):x}"} for _ in range(2000)]  # made-up names that don't compress well
+    path, = _save(tmp_path, {"plans": json.dumps(plans)})
+    folder = work_root(spark).removeprefix("file:")
+    used = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, found in os.walk(folder) for f in found)
+    before = used()
+    assert list_elements(spark, [path]).count() == 2000
+    assert used() - before < os.path.getsize(path) / 10
+
+
 def test_plans_keep_their_place_and_values(spark, tmp_path, small_blocks):
     plans = [{"obs_id": i, "run_id": 1} | {c: TEXTS[(i + k) % len(TEXTS)] for k, c in enumerate(OFFER)} for i in range(len(TEXTS))]
     del plans[3]["provider"]
