@@ -30,6 +30,10 @@ LENGTH = 4096
 END = 2
 #: Windows that are packed together, and the longest piece that differencing deals out.
 WINDOWS, PIECE = 256, 1024
+#: Divisions before pieces are cut to fit.
+DIVISIONS = 3
+#: From so many pieces on, short ones are dealt out in bundles of about so many tokens.
+PIECES, BUNDLE = 8192, 256
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -70,17 +74,42 @@ def differenced(sizes: list[int], windows: int) -> tuple[np.ndarray, list[list[i
     return total, members
 
 
-def divided(sizes: list[int], length: int = LENGTH) -> list[list[int]]:
-    """Groups of items whose sizes add up to ``length`` at most."""
-    windows = max(1, -(-sum(sizes) // length))
+def divided(sizes: list[int], length: int = LENGTH, most: int | None = None) -> list[list[int]]:
+    """Groups of items whose sizes add up to ``length`` at most, or to about that after ``most`` divisions."""
+    windows = first = max(1, -(-sum(sizes) // length))
     while sizes:
         total, members = differenced(sizes, windows)
-        if total.max() <= length:
-            return [x for x in members if x]
         windows += 1
+        if total.max() <= length or windows - first == most:
+            return [x for x in members if x]
     return []
 
 
+def fitted(groups: list[list[tuple[int, int, int]]], length: int) -> list[list[tuple[int, int, int]]]:
+    """Groups of pieces (document, start, end) with what is beyond ``length`` cut off and moved to where there is room."""
+    left: list[tuple[int, int, int]] = []
+
+    def fill(group: list, pieces: list, room: int) -> int:
+        while pieces and room:
+            k, a, b = pieces.pop()
+            if b - a > room:
+                pieces.append((k, a + room, b))
+                b = a + room
+            group.append((k, a, b))
+            room -= b - a
+        return room
+
+    filled, rooms = [], []
+    for pieces in groups:
+        waiting = pieces[::-1]
+        filled.append([])
+        rooms.append(fill(filled[-1], waiting, length))
+        left += waiting
+    for group, room in zip(filled, rooms):
+        fill(group, left, room)
+    return filled + [[x] for x in left]
+
+
 def packed(docs: list[tuple[int | None, np.ndarray]], length: int = LENGTH, piece: int = PIECE):
     """Sequences, each a list of (document, start, end)."""
     loose = []
@@ -90,8 +119,14 @@ def packed(docs: list[tuple[int | None, np.ndarray]], length: int = LENGTH, piec
         # Equal pieces of at most ``piece`` tokens.
         cuts = np.linspace(whole, len(ids), -(-(len(ids) - whole) // piece) + 1).astype(int).tolist()
         loose += [(k, a, b) for a, b in zip(cuts, cuts[1:])]
-    for group in divided([b - a for _, a, b in loose], length):
-        yield [loose[i] for i in sorted(group)]
+    if not loose:
+        return
+    sizes = np.array([b - a for _, a, b in loose])
+    bundle = np.cumsum(sizes) // BUNDLE if len(loose) > PIECES else np.arange(len(loose))
+    starts = np.flatnonzero(np.append(True, bundle[1:] != bundle[:-1]))
+    bundles = [loose[a:b] for a, b in zip(starts, [*starts[1:], len(loose)])]
+    groups = divided(np.add.reduceat(sizes, starts).tolist(), length, DIVISIONS)
+    yield from fitted([[x for i in sorted(group) for x in bundles[i]] for group in groups], length)
 
 
 #: 1 for letters a-z, 2 for digits and signs but the apostrophe, 5 for all that needs a closer look.

@@ -54,6 +54,17 @@ def test_differencing_fills_windows_evenly():
     assert packing.divided([], 10) == []
 
 
+def test_documents_of_awkward_lengths_are_cut_to_fit():
+    for size, n in ((820, 300), (1025, 300), (1639, 300), (7, 9000)):
+        docs = [(k, np.zeros(size, np.int32)) for k in range(n)]
+        sequences = list(packing.packed(docs))
+        pieces = sorted(x for parts in sequences for x in parts)
+        assert all(a == (0 if k != before[0] else before[2]) for before, (k, a, _) in zip([(-1, 0, 0), *pieces], pieces))
+        assert sum(b - a for _, a, b in pieces) == n * size
+        assert max(sum(b - a for _, a, b in parts) for parts in sequences) <= 4096
+        assert len(sequences) <= n * size / 4096 + packing.DIVISIONS
+
+
 def test_quality_scores_on_held_out_labels(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     scores = quality_scores(spark.read.parquet(f"{sf_mid}/documents.parquet"), labels)
