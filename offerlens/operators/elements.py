@@ -177,7 +177,7 @@ def _page_rows(capture_id: int, b: _TreeBuilder) -> Iterator[tuple]:
 
 
 #: Characters of text in the element rows that a task passes on together, and the most rows of them.
-BATCH_CHARS, BATCH_ROWS = 1 << 22, 1 << 14
+BATCH_CHARS, BATCH_ROWS = 1 << 20, 1 << 12
 
 _ARROW_SCHEMA = pa.schema([
     ("capture_id", pa.int64()),
@@ -202,7 +202,9 @@ def _parser(carry: tuple[str, ...]):
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, chars = [], 0
         for batch in batches:
-            for cid, html, *extra in zip(*(batch.column(c).to_pylist() for c in ("capture_id", "html", *carry))):
+            columns = [batch.column(c) for c in ("capture_id", "html", *carry)]
+            # One page at a time, as a batch may hold thousands of them.
+            for cid, html, *extra in ([c[i].as_py() for c in columns] for i in range(len(batch))):
                 try:
                     page = parse_page(html or "")
                 except Exception:
@@ -214,6 +216,8 @@ def _parser(carry: tuple[str, ...]):
                     if chars >= BATCH_CHARS or len(rows) >= BATCH_ROWS:
                         yield batch_of(rows)
                         rows, chars = [], 0
+            # The next batch is read before these names get new values.
+            del batch, columns
         if rows:
             yield batch_of(rows)
 

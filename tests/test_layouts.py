@@ -293,3 +293,15 @@ def test_a_deeply_nested_page_leaves_in_bounded_batches():
     assert all(b.nbytes < 4 * elements.BATCH_CHARS for b in batches)
     last = batches[-1].to_pylist()[-1]
     assert (last["capture_id"], last["text"], last["layout"]) == (3, "x", "c")
+
+
+def test_parser_lets_go_of_a_batch_before_the_next():
+    held, before = [], pa.total_allocated_bytes()
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({"capture_id": pa.array(range(1000)), "html": pa.array(["<p>" + "x" * 10_000] * 1000)})
+
+    assert sum(len(b) for b in elements._parser(())(batches())) == 3000
+    assert max(held) < 5_000_000
