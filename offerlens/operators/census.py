@@ -15,6 +15,7 @@ from offerlens.functions.text import strip_ws
 from offerlens.operators.elements import attr, class_list, has_attr
 from offerlens.operators.pricing import SPEED_TIERS
 from offerlens.operators.profiling import API_STRING
+from offerlens.session import stored
 
 SAMPLE_CHARS = 80
 
@@ -100,7 +101,8 @@ def embedded_data_census(elements: DataFrame) -> DataFrame:
     keyword (case-insensitive) an inline script mentions, with 50 characters
     before and 200 after it.
     """
-    scripts = elements.filter(F.col("tag") == "script")
+    # The pages are parsed once for all four kinds of findings.
+    scripts = stored(elements.filter(F.col("tag") == "script").select("capture_id", "node_id", "attrs", "text"), "scripts")
     ld = scripts.filter(F.coalesce(attr("type") == JSON_LD, F.lit(False))).select(
         "capture_id", "node_id", "text", F.try_parse_json("text").alias("v")
     )
