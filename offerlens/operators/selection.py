@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import strip_ws
 from offerlens.operators.elements import attr, inside
+from offerlens.session import stored
 
 
 def _value(spec: str) -> Column:
@@ -131,6 +132,8 @@ def follow_pagination(pages: DataFrame, elements: DataFrame, seeds: DataFrame, n
     firsts = elements.filter(next_link & F.map_contains_key(F.col("attrs"), "href")).groupBy("capture_id").agg(
         F.min_by(attr("href"), F.col("node_id")).alias("href")
     )
+    # Every step needs the links; the pages are parsed for them once.
+    firsts = stored(firsts, "next-links")
     by_url = pages.select(F.col("capture_id").alias("next_id"), "run_id", F.col("url").alias("next_url"))
     seed_rows = seeds.join(pages.select("capture_id", "run_id", F.col("url").alias("seed_url")), "capture_id")
     step = seed_rows.select(
