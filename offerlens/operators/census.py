@@ -178,33 +178,21 @@ ANCESTORS = 5
 def heading_context(elements: DataFrame, keywords=HEADING_KEYWORDS, levels: int = ANCESTORS) -> DataFrame:
     """Plan headings with up to ``levels`` ancestors: tag, class and child count.
 
-    A heading counts when its text mentions a keyword. Ancestors come from
-    an equi-join on the page with the heading inside the ancestor's
-    interval, nearest first (level 1 is the parent); child counts are one
-    aggregation by parent id.
+    A heading counts when its text mentions a keyword. Level 1 is the parent.
+    The headings bring their ``ancestors`` from the parse of their page, so no
+    rows are joined, grouped or moved, however many pages there are.
     """
     upper = F.upper(F.col("text"))
     cond = None
     for k in keywords:
         cond = upper.contains(k) if cond is None else (cond | upper.contains(k))
     heads = elements.filter(F.col("tag").isin(*HEADING_TAGS) & cond).select(
-        F.col("capture_id").alias("_hid"), F.col("node_id").alias("heading_id"), F.col("depth").alias("_hdepth"),
-        strip_ws(F.col("text")).alias("heading"),
+        "capture_id", F.col("node_id").alias("heading_id"), strip_ws(F.col("text")).alias("heading"),
+        F.posexplode(F.slice("ancestors", 1, levels)).alias("_pos", "_a"),
     )
-    anc = elements.select(
-        "capture_id", F.col("node_id").alias("anc_id"), F.col("end_id").alias("_aend"), F.col("depth").alias("_adepth"),
-        F.col("tag").alias("anc_tag"), F.coalesce(attr("class"), F.lit("")).alias("anc_class"),
-    )
-    joined = heads.join(
-        anc, (heads["_hid"] == anc["capture_id"]) & (anc["anc_id"] < heads["heading_id"])
-        & (heads["heading_id"] <= anc["_aend"]) & (anc["_adepth"] >= heads["_hdepth"] - levels)
-    ).withColumn("level", F.col("_hdepth") - F.col("_adepth"))
-    children = elements.filter(F.col("parent_id").isNotNull()).groupBy("capture_id", F.col("parent_id").alias("anc_id")).agg(
-        F.count(F.lit(1)).alias("child_count")
-    )
-    return joined.join(children, ["capture_id", "anc_id"], "left").select(
-        "capture_id", "heading_id", "heading", F.col("level").cast("int"), "anc_tag", "anc_class",
-        F.coalesce(F.col("child_count"), F.lit(0)).alias("child_count"),
+    return heads.select(
+        "capture_id", "heading_id", "heading", (F.col("_pos") + 1).alias("level"), F.col("_a.tag").alias("anc_tag"),
+        F.col("_a.class").alias("anc_class"), F.col("_a.children").alias("child_count"),
     )
 
 

@@ -20,6 +20,7 @@ with a line break at block boundaries and ``br``, one trimmed line per line).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import Iterator
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from offerlens.functions.shipping import ship_package
 from pyspark.sql.types import (
-    IntegerType, LongType, MapType, StringType, StructField, StructType,
+    ArrayType, IntegerType, LongType, MapType, StringType, StructField, StructType,
 )
 
 ELEMENT_SCHEMA = StructType([
@@ -42,6 +43,10 @@ ELEMENT_SCHEMA = StructType([
     StructField("text", StringType()),
     StructField("block_text", StringType()),
 ])
+#: The nearest ancestors of an element, its parent first.
+ANCESTORS_FIELD = StructField("ancestors", ArrayType(StructType([
+    StructField("tag", StringType()), StructField("class", StringType()), StructField("children", LongType()),
+])))
 
 # Elements without content.
 VOID_TAGS = frozenset(
@@ -176,6 +181,14 @@ def _page_rows(capture_id: int, b: _TreeBuilder) -> Iterator[tuple]:
         yield capture_id, i, b.ends[i], b.parents[i], b.depths[i], tag, list(b.attrs[i].items()), text, block
 
 
+def _ancestors(b: _TreeBuilder, i: int, children: Counter, levels: int) -> list[dict]:
+    found, at = [], b.parents[i]
+    while at is not None and len(found) < levels:
+        found.append({"tag": b.tags[at], "class": b.attrs[at].get("class", ""), "children": children[at]})
+        at = b.parents[at]
+    return found
+
+
 #: Characters of text in the element rows that a task passes on together, and the most rows of them.
 BATCH_CHARS, BATCH_ROWS = 1 << 20, 1 << 12
 
@@ -190,11 +203,12 @@ _ARROW_SCHEMA = pa.schema([
     ("text", pa.string()),
     ("block_text", pa.string()),
 ])
+_ARROW_ANCESTORS = pa.field("ancestors", pa.list_(pa.struct([("tag", pa.string()), ("class", pa.string()), ("children", pa.int64())])))
 
 
-def _parser(carry: tuple[str, ...]):
+def _parser(carry: tuple[str, ...], ancestors_of: tuple[str, ...], levels: int):
     """The Arrow batch function; ``carry`` columns are copied from each page to its elements."""
-    schema = pa.schema(list(_ARROW_SCHEMA) + [(c, pa.string()) for c in carry])
+    schema = pa.schema(list(_ARROW_SCHEMA) + [(c, pa.string()) for c in carry] + ([_ARROW_ANCESTORS] if ancestors_of else []))
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
@@ -210,8 +224,10 @@ def _parser(carry: tuple[str, ...]):
                 except Exception:
                     # A page the parser cannot read yields no elements; the rest go on.
                     continue
+                children = Counter(page.parents) if ancestors_of else None
                 for row in _page_rows(cid, page):
-                    rows.append((*row, *extra))
+                    above = [_ancestors(page, row[1], children, levels) if row[5] in ancestors_of else None] if ancestors_of else []
+                    rows.append((*row, *extra, *above))
                     chars += len(row[-1]) + len(row[-2])
                     if chars >= BATCH_CHARS or len(rows) >= BATCH_ROWS:
                         yield batch_of(rows)
@@ -225,13 +241,16 @@ def _parser(carry: tuple[str, ...]):
 
 
 def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str = "html",
-                  carry: tuple[str, ...] = ()) -> DataFrame:
+                  carry: tuple[str, ...] = (), ancestors_of: tuple[str, ...] = (), levels: int = 5) -> DataFrame:
     """One row per element of every page with non-empty HTML.
 
     Only the id, the HTML and the ``carry`` columns (copied to every element
     of the page as strings, e.g. the page's layout) cross into Python. When
     the pages lie in fewer files than the cluster has cores, they are spread
     by id first so the parse runs in parallel.
+
+    Elements with a tag in ``ancestors_of`` also get ``ancestors``: tag, class and
+    number of children of up to ``levels`` ancestors, the parent first.
     """
     src = pages.select(
         F.col(id_col).cast("bigint").alias("capture_id"), F.col(html_col).alias("html"),
@@ -241,8 +260,8 @@ def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str =
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if len(src.inputFiles()) < cores:
         src = src.repartition(cores, "capture_id")
-    schema = StructType(ELEMENT_SCHEMA.fields + [StructField(c, StringType()) for c in carry])
-    out = src.mapInArrow(_parser(tuple(carry)), schema)
+    schema = StructType(ELEMENT_SCHEMA.fields + [StructField(c, StringType()) for c in carry] + ([ANCESTORS_FIELD] if ancestors_of else []))
+    out = src.mapInArrow(_parser(tuple(carry), tuple(ancestors_of), levels), schema)
     if id_col != "capture_id":
         out = out.withColumnRenamed("capture_id", id_col)
     return out

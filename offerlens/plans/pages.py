@@ -302,7 +302,8 @@ def candidate_cards(spark: SparkSession, root: str) -> DataFrame:
 def heading_context(spark: SparkSession, root: str) -> DataFrame:
     from offerlens.operators import census
 
-    return census.heading_context(_ok_elements(spark, root))
+    pages = _ok_pages(spark, root).select("capture_id", "html")
+    return census.heading_context(elements.html_elements(pages, ancestors_of=census.HEADING_TAGS, levels=census.ANCESTORS))
 
 
 def script_endpoints(spark: SparkSession, root: str) -> DataFrame:
