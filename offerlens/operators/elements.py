@@ -247,7 +247,8 @@ def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str =
     Only the id, the HTML and the ``carry`` columns (copied to every element
     of the page as strings, e.g. the page's layout) cross into Python. When
     the pages lie in fewer files than the cluster has cores, they are spread
-    by id first so the parse runs in parallel.
+    by id first so the parse runs in parallel. With ``carry`` columns they are
+    always spread, by ranges of these columns, so that equal values lie together.
 
     Elements with a tag in ``ancestors_of`` also get ``ancestors``: tag, class and
     number of children of up to ``levels`` ancestors, the parent first.
@@ -258,7 +259,9 @@ def html_elements(pages: DataFrame, id_col: str = "capture_id", html_col: str =
     ).filter(F.col("html").isNotNull() & (F.length("html") > 0))
     ship_package()
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if len(src.inputFiles()) < cores:
+    if carry:
+        src = src.repartitionByRange(4 * cores, *carry, "capture_id")
+    elif len(src.inputFiles()) < cores:
         src = src.repartition(cores, "capture_id")
     schema = StructType(ELEMENT_SCHEMA.fields + [StructField(c, StringType()) for c in carry] + ([ANCESTORS_FIELD] if ancestors_of else []))
     out = src.mapInArrow(_parser(tuple(carry), tuple(ancestors_of), levels), schema)

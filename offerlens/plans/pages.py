@@ -101,15 +101,17 @@ offers_from_free_period_cards = _layout_job("free_period_cards")
 
 
 def stored_elements(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
-    """Parse the pages once and store their elements partitioned by layout.
+    """Parse the pages once and store their elements, those of one layout together.
 
     The parse is the only Python step; storing its output in the shared work
-    folder lets every layout read it (pruned to its partition) without
-    parsing again, and cuts the lineage back to the raw HTML, so a lost
-    executor recomputes nothing upstream.
+    folder lets every layout read it without parsing again, and cuts the
+    lineage back to the raw HTML, so a lost executor recomputes nothing upstream.
+    Pages come to the parse by layout, so files hold one layout each but for a
+    few, and a layout skips the others by their column statistics. Elements
+    go straight to their file: a folder per layout would need them sorted first.
     """
     path = work or fresh_dir(spark, "elements")
-    elements.html_elements(pages, carry=("layout",)).write.partitionBy("layout").parquet(path)
+    elements.html_elements(pages, carry=("layout",)).write.parquet(path)
     return spark.read.parquet(path)
 
 

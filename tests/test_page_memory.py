@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from offerlens.operators import census, elements
+from offerlens.operators import census, elements, layouts
 from offerlens.plans import pages
 
 # Made-up page.
@@ -23,3 +23,16 @@ def test_headings_bring_their_ancestors(spark):
 def test_heading_context_moves_no_elements(spark, sf_small):
     plan = _plan(pages.heading_context(spark, sf_small))
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_each_layout_has_tasks_of_its_own(spark, sf_small):
+    usable = pages._layout_pages(spark, sf_small)
+    stored = pages.stored_elements(spark, usable)
+    assert _plan(layouts.extract_offers(stored, usable.drop("html"))).count("RebalancePartitions") == len(layouts.LAYOUTS)
+
+
+def test_elements_of_a_layout_lie_together(spark, sf_small):
+    """Elements are written as they come, and few files hold more than one layout."""
+    stored = pages.stored_elements(spark, pages._layout_pages(spark, sf_small)).select("layout", "_metadata.file_path").distinct()
+    n_layouts, n_files = (stored.select(c).distinct().count() for c in ("layout", "file_path"))
+    assert stored.count() < n_files + n_layouts
