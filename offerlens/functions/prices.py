@@ -17,7 +17,8 @@ RUN = r"([\d.]+)"
 
 
 def _read(text: Column, pattern: str) -> Column:
-    return to_double(first_match(text, pattern))
+    # Without a match the text is empty, which is no number.
+    return to_double(F.regexp_extract(text, pattern, 1))
 
 
 def digits(text: Column) -> Column:
@@ -25,8 +26,7 @@ def digits(text: Column) -> Column:
 
     Lossy on purpose: "-5" reads 5 and "$89 for 6 months" reads 896; "1.2.3" and "free" read null.
     """
-    kept = F.regexp_replace(text, r"[^0-9.]", "")
-    return F.when(kept != "", to_double(kept))
+    return to_double(F.regexp_replace(text, r"[^0-9.]", ""))
 
 
 def loose(text: Column) -> Column:

@@ -13,7 +13,7 @@ PAIR = r"(\d+)/(\d+)"
 
 def first_int(text: Column) -> Column:
     """The first run of digits ('1,000' reads 1); in a plan name, often its speed."""
-    return to_long(first_match(text, r"(\d+)"))
+    return to_long(F.regexp_extract(text, r"(\d+)", 1))
 
 
 def range_top(text: Column) -> Column:

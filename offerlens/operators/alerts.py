@@ -2,8 +2,8 @@
 
 A plan is keyed by provider, name and speed (optionally network). Each
 current row is compared with the last previous row of its key (greatest
-``seq``). Price and promo changes come from one inner equi-join, new and
-removed plans from two anti-joins; all shuffle on the key, with no per-key
+``seq``). Price changes, promo changes and new plans come from one left join,
+removed plans from an anti-join; both shuffle on the key, with no per-key
 collection. Alerts from all rules share one wide nullable schema.
 """
 
@@ -74,44 +74,45 @@ def matched(rows: DataFrame, other: DataFrame, key: list[str], how: str = "inner
     return rows.join(there, same, how).drop(*(f"_{k}" for k in key))
 
 
-def price_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
-    j = matched(cur, last_previous(prev, key, seq), key)
+def current_alerts(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
+    """Price changes, promo changes and new plans, all from one join of the current offers with
+    the last previous row of their plan."""
+    j = matched(cur, last_previous(prev, key, seq).withColumn("_listed", F.lit(True)), key, "left")
+    listed = F.col("_listed").isNotNull()
     old, new = F.coalesce(F.col("old_price"), F.lit(0.0)), F.coalesce(F.col("price"), F.lit(0.0))
+    old_promo, new_promo = F.coalesce(F.col("old_promo_raw"), F.lit(0.0)), F.coalesce(F.col("promo_price"), F.lit(0.0))
+    types = F.array_compact(F.array(
+        F.when(listed & (old != new), F.lit("price_change")),
+        F.when(listed & (old_promo != new_promo), F.lit("promo_change")),
+        F.when(~listed, F.lit("new_plan")),
+    ))
     diff = new - old
-    changed = j.filter(old != new)
-    return _wide(changed.select(
-        *_where(cur),
-        F.lit("price_change").alias("type"),
-        F.when(F.abs(diff) >= HIGH_PRICE_CHANGE, F.lit("high")).otherwise(F.lit("medium")).alias("severity"),
-        "provider", "plan_name", F.col("speed_mbps").alias("speed"),
-        old.alias("old_price"), new.alias("new_price"), F.bround(diff, 2).alias("difference"),
-        F.when(diff > 0, F.lit("increase")).otherwise(F.lit("decrease")).alias("direction"),
-        F.concat(_plan(), F.lit(": price was $"), _dollars(old), F.lit(", is now $"), _dollars(new)).alias("message"),
+    of_price, of_promo, is_new = (F.col("type") == t for t in ("price_change", "promo_change", "new_plan"))
+    was_and_is = lambda what, a, b: F.concat(F.lit(f": {what} was $"), _dollars(a), F.lit(", is now $"), _dollars(b))
+    return _wide(j.withColumn("type", F.explode(types)).select(
+        *_where(cur), "type",
+        F.when(of_price & (F.abs(diff) >= HIGH_PRICE_CHANGE), F.lit("high")).otherwise(F.lit("medium")).alias("severity"),
+        "provider", "plan_name", F.when(~of_promo, F.col("speed_mbps")).alias("speed"),
+        F.when(of_price, old).alias("old_price"), F.when(of_price, new).alias("new_price"),
+        F.when(of_price, F.bround(diff, 2)).alias("difference"),
+        F.when(of_price, F.when(diff > 0, F.lit("increase")).otherwise(F.lit("decrease"))).alias("direction"),
+        F.when(of_promo, old_promo).alias("old_promo"), F.when(of_promo, new_promo).alias("new_promo"),
+        F.when(is_new, new).alias("price"),
+        F.concat(_plan(), F.when(of_price, was_and_is("price", old, new)).when(of_promo, was_and_is("promotional price", old_promo, new_promo))
+                 .otherwise(F.concat(F.lit(": first listed in this run, for $"), _dollars(new)))).alias("message"),
     ))
 
 
+def price_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
+    return current_alerts(cur, prev, key, seq).where(F.col("type") == "price_change")
+
+
 def promo_changes(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
-    j = matched(cur, last_previous(prev, key, seq), key)
-    old = F.coalesce(F.col("old_promo_raw"), F.lit(0.0))
-    new = F.coalesce(F.col("promo_price"), F.lit(0.0))
-    changed = j.filter((old != new) & ((old != 0) | (new != 0)))
-    return _wide(changed.select(
-        *_where(cur),
-        F.lit("promo_change").alias("type"), F.lit("medium").alias("severity"),
-        "provider", "plan_name", old.alias("old_promo"), new.alias("new_promo"),
-        F.concat(_plan(), F.lit(": promotional price was $"), _dollars(old), F.lit(", is now $"), _dollars(new)).alias("message"),
-    ))
+    return current_alerts(cur, prev, key, seq).where(F.col("type") == "promo_change")
 
 
-def new_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) -> DataFrame:
-    fresh = matched(cur, prev.select(*key), key, "left_anti")
-    price = F.coalesce(F.col("price"), F.lit(0.0))
-    return _wide(fresh.select(
-        *_where(cur),
-        F.lit("new_plan").alias("type"), F.lit("medium").alias("severity"), "provider", "plan_name",
-        F.col("speed_mbps").alias("speed"), price.alias("price"),
-        F.concat(_plan(), F.lit(": first listed in this run, for $"), _dollars(price)).alias("message"),
-    ))
+def new_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY, seq: str = "obs_id") -> DataFrame:
+    return current_alerts(cur, prev, key, seq).where(F.col("type") == "new_plan")
 
 
 def removed_plans(cur: DataFrame, prev: DataFrame, key: list[str] = DEFAULT_KEY) -> DataFrame:
@@ -143,8 +144,7 @@ def run_alerts(cur: DataFrame, prev: DataFrame | None, gaps: DataFrame | None, f
     """All alerts of one run. Without a previous snapshot only undercut alerts fire."""
     parts = []
     if prev is not None:
-        parts += [price_changes(cur, prev, key, seq), promo_changes(cur, prev, key, seq),
-                  new_plans(cur, prev, key), removed_plans(cur, prev, key)]
+        parts += [current_alerts(cur, prev, key, seq), removed_plans(cur, prev, key)]
     if gaps is not None:
         parts.append(undercut_alerts(gaps, focal))
     out = parts[0]

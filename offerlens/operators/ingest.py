@@ -12,8 +12,7 @@ turns them into the typed offer table every analysis reads:
 * ``validation_error`` names the first failing check (name, then price, then
   speed), null for a valid row.
 
-Everything is built-in expressions, so the whole step is one codegen stage
-after the dedup shuffle on ``obs_id``.
+Everything is built-in expressions, evaluated after the dedup shuffle on ``obs_id``.
 """
 
 from __future__ import annotations
@@ -41,16 +40,17 @@ def distinct_offers(raw: DataFrame) -> DataFrame:
 
 
 def clean_offers(df: DataFrame) -> DataFrame:
-    """Strip text, lower-case the provider key, parse prices and speeds."""
+    """Strip text, lower-case the provider key, parse prices and speeds.
+
+    Each field is read inside a ``transform``, which keeps its code out of the method that
+    Spark generates for the whole step. With all fields in it, that method is too long for
+    the JVM to compile, and every row is interpreted.
+    """
     cols: dict[str, Column] = {"provider": provider_key(F.col("provider"))}
-    for c in TEXT_FIELDS:
-        cols[c] = strip_ws(F.col(c))
-    for c in PRICE_FIELDS:
-        cols[c] = prices.digits(F.col(c))
-    for c in SPEED_FIELDS:
-        cols[c] = speeds.first_int(F.col(c))
-    for c in EVENING_FIELDS:
-        cols[c] = prices.number(F.col(c))
+    readers = ((TEXT_FIELDS, strip_ws), (PRICE_FIELDS, prices.digits), (SPEED_FIELDS, speeds.first_int), (EVENING_FIELDS, prices.number))
+    for fields, read in readers:
+        for c in fields:
+            cols[c] = F.transform(F.array(c), read)[0]
     return df.withColumns(cols)
 
 
@@ -63,15 +63,16 @@ def validation_error(df: DataFrame) -> Column:
     """The first failing check, or null.
 
     A zero price counts as missing. For speed, a zero ``speed`` falls through
-    to ``download_speed``, whose zero is accepted.
+    to ``download_speed``, whose zero is accepted. Every field is named once, as
+    a filter on the result reads it from its text again wherever it is named.
     """
-    name_missing = F.col("plan_name").isNull() | (F.col("plan_name") == "")
-    price_missing = F.col("price").isNull() | (F.col("price") == 0)
-    speed_value = F.coalesce(F.nullif(F.col("speed"), F.lit(0)), F.col("download_speed"))
+    name_missing = F.coalesce("plan_name", F.lit("")) == ""
+    price_missing = F.coalesce("price", F.lit(0.0)) == 0
+    speed_missing = (F.coalesce("speed", F.lit(0)) == 0) & F.col("download_speed").isNull()
     return (
         F.when(name_missing, F.lit(MISSING_NAME))
         .when(price_missing, F.lit(MISSING_PRICE))
-        .when(speed_value.isNull(), F.lit(MISSING_SPEED))
+        .when(speed_missing, F.lit(MISSING_SPEED))
     )
 
 

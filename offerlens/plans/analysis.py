@@ -112,7 +112,8 @@ def alert_plans(spark: SparkSession, root: str) -> DataFrame:
 
 def undercuts(plans: DataFrame, focal: str) -> DataFrame:
     """Per run, the tiers in which another provider is cheaper than ``focal``."""
-    best = compare.cheapest_plans(plans, per=("run_id",))
+    # Both sides of the comparison read these few rows.
+    best = stored(compare.cheapest_plans(plans, per=("run_id",)), "cheapest-plans")
     return compare.focal_gaps(best, compare.tier_comparison(best, per=("run_id",)), focal, per=("run_id",))
 
 
