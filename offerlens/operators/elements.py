@@ -206,7 +206,7 @@ _ARROW_SCHEMA = pa.schema([
 _ARROW_ANCESTORS = pa.field("ancestors", pa.list_(pa.struct([("tag", pa.string()), ("class", pa.string()), ("children", pa.int64())])))
 
 
-def _parser(carry: tuple[str, ...], ancestors_of: tuple[str, ...], levels: int):
+def _parser(carry: tuple[str, ...], ancestors_of: tuple[str, ...] = (), levels: int = 5):
     """The Arrow batch function; ``carry`` columns are copied from each page to its elements."""
     schema = pa.schema(list(_ARROW_SCHEMA) + [(c, pa.string()) for c in carry] + ([_ARROW_ANCESTORS] if ancestors_of else []))
 
